@@ -14,7 +14,6 @@ from .operators.merge import insert_only, upsert
 from .operators.versions import changed_key_history as _changed_key_history
 from .plans import checks, diagnostics, staging
 from .plans.dimensions import courier_first_names, delivery_values, latest_delivery_rows
-from .plans.marts import courier_ledger as _ledger
 from .plans.marts import monthly_rating, order_payouts, order_totals as _order_totals
 from .plans.warehouse import Warehouse
 from .operators.ids import assign_ids
