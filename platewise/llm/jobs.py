@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_folder
-from . import bpe_codec, decontamination, quality_rules, simhash_dedup, token_counts
+from . import bpe_codec, decontamination, language_id, line_templates, quality_rules, simhash_dedup, token_counts, toxicity, url_filter
 
 CONTEXT_TOKENS = 1024
+URL_RULES = [
+    url_filter.Rule("net", "/", "block"), url_filter.Rule("example.net", "/en/", "allow"),
+    url_filter.Rule("example.com", "/de/", "block"), url_filter.Rule("org", "/fr/", "allow"),
+]
+#: A host with one of these as a part of its name is taken as an unwanted site when the URL trees are trained.
+UNWANTED_NAMES = ["ads", "adult", "bets", "casino", "pills", "spam"]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,12 +28,40 @@ def byte_bpe_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def document_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without the lines that recur across documents, and how many these are."""
+    return line_templates.without_recurring_lines(_table(spark, folder, "documents")).select("doc_id", "text", "dropped_lines")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint and the least id among its near duplicates."""
     found = simhash_dedup.near_duplicates(_table(spark, folder, "documents"), shingle_words=3, max_bits=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def _fold(parts: int, held_out: int) -> Column:
+    """Whether a document is kept from training: its id, as text, decides."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == held_out, F.lit(False))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score, from a model trained on three of four folds."""
+    docs = _table(spark, folder, "documents")
+    labels = _table(spark, folder, "labels").where(~_fold(4, 2)).select("doc_id", "toxic")
+    model = toxicity.train(docs.select("doc_id", "text", "lang").join(labels, "doc_id"))
+    return toxicity.score(docs, model).select(
+        "doc_id", _fold(4, 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "toxic"
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, from centroids learned on two of three folds."""
+    docs = _table(spark, folder, "documents")
+    return language_id.identify(docs, language_id.train(docs.where(~_fold(3, 1)))).select(
+        "doc_id", _fold(3, 1).alias("held_out"), "lang_pred", "score", "rejected"
+    )
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in benchmark passages, and of how many items."""
     found = decontamination.find_contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
@@ -42,6 +76,14 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return bpe_codec.round_trip_digests(_table(spark, folder, "documents"), byte_bpe_path())
 
 
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to crawl each page: by rule, else by trees that learn from hosts with telling names."""
+    pages = _table(spark, folder, "pages")
+    host, _ = url_filter.host_and_path(F.col("url"))
+    telling = host.rlike(rf"(^|[.-])({'|'.join(UNWANTED_NAMES)})([.-]|$)")
+    return url_filter.judge(pages, URL_RULES, url_filter.train(pages.select("url", telling.cast("int").alias("bad"))))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality counts and whether the quality rules keep it."""
     return quality_rules.judge(_table(spark, folder, "documents")).select(
