@@ -158,6 +158,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window: int = 10, gram
 
 
 def decontaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents in which a benchmark window occurs; null ids are kept."""
+    """``docs`` without the documents in which a benchmark window occurs; null ids are kept.
+    Rows that share an id stay or go together."""
     hit = find_contamination(docs, items).where("n_hit > 0").select("doc_id").distinct()
     return docs.join(hit, "doc_id", "left_anti")

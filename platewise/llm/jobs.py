@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_folder
-from . import bpe_codec, decontamination, language_id, line_templates, quality_rules, simhash_dedup, token_counts, toxicity, url_filter
+from . import bpe_codec, decontamination, language_id, line_templates, quality_rules, repeated_spans, simhash_dedup, token_counts, toxicity, url_filter
 
 CONTEXT_TOKENS = 1024
 URL_RULES = [
@@ -96,3 +96,9 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds one context."""
     counted = token_counts.count_tokens(_table(spark, folder, "documents"), byte_bpe_path(), new_work_folder(spark, "token-counts"))
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of each document without the 200-byte strings that occur anywhere else."""
+    cut = repeated_spans.without_repeated_spans(_table(spark, folder, "documents"), length=200, keep_first=False)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -154,6 +154,7 @@ def judge(docs: DataFrame, max_character_distance: float = 0.3, max_word_distanc
 
 
 def without_rejected(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents that the rules reject; those without an id stay."""
+    """``docs`` without the documents that the rules reject; those without an id stay.
+    Rows that share an id stay or go together."""
     rejected = judge(docs).where(~F.col("kept")).select("doc_id").distinct()
     return docs.join(rejected, "doc_id", "left_anti")
