@@ -8,7 +8,7 @@ the other places are fields. A line whose places are mostly constant is an insta
 recurring template and is dropped wherever it stands.
 
 Copies of a document share all lines and are not boilerplate. So a document is represented by
-the least hash of its lines, which copies mostly have in common, and a leaf recurs only if
+the least hash of its lines' openings, which copies with small changes mostly have in common, and a leaf recurs only if
 enough different representatives have it, at least half as many as documents.
 
 All steps are DataFrame expressions. Counts are summed before they are shuffled, so a line that
@@ -20,12 +20,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
+
 FIELD = "<*>"
 
 
-def _masked(line: Column) -> Column:
-    """Single blanks between tokens, and a field for every token with a digit."""
-    return F.regexp_replace(F.btrim(F.regexp_replace(line, r"\s+", " ")), r"[^ ]*[0-9][^ ]*", FIELD)
+def _masked(lines: Column) -> Column:
+    """The lines without outer white space, with a field for every number."""
+    return F.transform(lines, lambda line: F.regexp_replace(F.btrim(line, F.lit(" \t\r")), "[0-9]+", FIELD))
 
 
 def _leaf(masked: Column, depth: int, least_tokens: int) -> Column:
@@ -34,19 +36,27 @@ def _leaf(masked: Column, depth: int, least_tokens: int) -> Column:
     return F.when(tokens >= least_tokens, F.xxhash64(tokens, F.substring_index(masked, " ", depth)))
 
 
-def recurring_lines(docs: DataFrame, depth: int = 4, least_tokens: int = 3, least_documents: int = 10,
+def _parsed(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:
+    """(id, digest, lines): for each text the leaf, template and opening of its lines, as hashes."""
+    return docs.where("text is not null").select(
+        F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"), F.transform(_masked(F.split("text", "\n")), lambda m: F.struct(
+            _leaf(m, depth, least_tokens).alias("leaf"), F.xxhash64(m).alias("template"), F.xxhash64(F.substring_index(m, " ", depth)).alias("opening")
+        )).alias("lines"))
+
+
+def recurring_lines(docs: DataFrame, parsed: DataFrame, depth: int, least_tokens: int, least_documents: int = 10,
                     constant_share: float = 0.2, least_constant: float = 0.7) -> DataFrame:
     """(template, leaf): hashes of the masked lines that are instances of a recurring template."""
-    lines = docs.where("text is not null").select(F.transform(F.split("text", "\n"), _masked).alias("lines"))
-    leaves = lines.select(
-        F.array_min(F.transform("lines", lambda m: F.when(_leaf(m, depth, least_tokens).isNotNull(), F.xxhash64(m)))).alias("representative"),
-        F.explode(F.array_distinct(F.transform("lines", lambda m: _leaf(m, depth, least_tokens)))).alias("leaf"),
+    leaves = parsed.select(
+        F.array_min(F.transform("lines", lambda x: F.when(x["leaf"].isNotNull(), x["opening"]))).alias("representative"),
+        F.explode(F.array_distinct("lines.leaf")).alias("leaf"),
     ).where("leaf is not null")
     recurring = leaves.groupBy("leaf", "representative").count().groupBy("leaf").agg(
         F.count("*").alias("different"), F.sum("count").alias("documents")
     ).where((F.col("different") >= least_documents) & (2 * F.col("different") >= F.col("documents"))).select("leaf")
 
-    each = lines.select(F.explode("lines").alias("masked")).withColumn("leaf", _leaf(F.col("masked"), depth, least_tokens))
+    each = docs.where("text is not null").select(F.explode(_masked(F.split("text", "\n"))).alias("masked"))
+    each = each.withColumn("leaf", _leaf(F.col("masked"), depth, least_tokens))
     patterns = each.where("leaf is not null").join(recurring, "leaf").groupBy("leaf", "masked").count()
     tokens = patterns.select("leaf", F.xxhash64("masked").alias("template"), "count", F.posexplode(F.split("masked", " ")).alias("place", "token"))
     constant = tokens.groupBy("leaf", "place", "token").agg(F.sum("count").alias("with_token"))
@@ -65,12 +75,12 @@ def without_recurring_lines(docs: DataFrame, depth: int = 4, least_tokens: int =
     Every row stays, even if no line of it does. Other lines are left as they are. A null or
     empty text has no lines to drop. A column ``dropped_lines`` that exists is replaced.
     """
-    dropped = recurring_lines(docs, depth, least_tokens, **limits)
+    checkpoint_dir(docs.sparkSession)
+    parsed = _parsed(docs, depth, least_tokens).checkpoint()
+    dropped = recurring_lines(docs, parsed, depth, least_tokens, **limits)
     digest = F.xxhash64("text")
-    found = docs.where("text is not null").select(
-        F.col("doc_id").alias("_id"), digest.alias("_digest"), F.posexplode(F.split("text", "\n")).alias("place", "line")
-    ).withColumn("masked", _masked(F.col("line"))).select(
-        "_id", "_digest", "place", F.xxhash64("masked").alias("template"), _leaf(F.col("masked"), depth, least_tokens).alias("leaf")
+    found = parsed.select(F.col("id").alias("_id"), F.col("digest").alias("_digest"), F.posexplode("lines").alias("place", "line")).select(
+        "_id", "_digest", "place", "line.template", "line.leaf"
     ).where("leaf is not null").join(dropped, ["template", "leaf"])
     places = found.groupBy("_id", "_digest").agg(F.sort_array(F.collect_set("place")).alias("_places"))
     lines = F.split("text", "\n")
