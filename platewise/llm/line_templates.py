@@ -66,7 +66,7 @@ def recurring_lines(docs: DataFrame, parsed: DataFrame, depth: int, least_tokens
 
     each = docs.where("text is not null").select(F.explode(_masked(F.split("text", "\n"))).alias("masked"))
     each = each.withColumn("leaf", _leaf(F.col("masked"), depth, least_tokens))
-    patterns = each.where("leaf is not null").join(recurring, "leaf").groupBy("leaf", "masked").count()
+    patterns = _stored(each.where("leaf is not null").join(recurring, "leaf").groupBy("leaf", "masked").count())
     tokens = patterns.select("leaf", F.xxhash64("masked").alias("template"), "count", F.posexplode(F.split("masked", " ")).alias("place", "token"))
     constant = tokens.groupBy("leaf", "place", "token").agg(F.sum("count").alias("with_token"))
     total = patterns.groupBy("leaf").agg(F.sum("count").alias("in_leaf"))
