@@ -13,21 +13,9 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a feed that arrives in fewer splits than the cluster has cores.
-
-    Decoding payload text is CPU work; a feed stored as one large row group would
-    otherwise decode in a single task. Inputs already split wider are left alone.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw feed, read with its declared schema (no inference)."""
-    return spread(spark.read.schema(SOURCE_TABLES[name]).parquet(table_path(folder, name)))
+    return spark.read.schema(SOURCE_TABLES[name]).parquet(table_path(folder, name))
 
 
 @dataclass

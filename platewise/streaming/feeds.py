@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import SOURCE_TABLES
-from ..sources.tables import Feeds
+from ..sources.tables import Feeds, table_path
+
 
 def union_schema() -> T.StructType:
     """Every column of every raw feed, plus ``table_name``: the tagged-row layout."""
@@ -32,11 +33,12 @@ def union_schema() -> T.StructType:
 
 
 def feed_stream(spark: SparkSession, source_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """One raw feed as a file stream (new files under ``source_dir`` named ``<name>.parquet``)."""
-    reader = spark.readStream.schema(SOURCE_TABLES[name]).option("pathGlobFilter", f"{name}.parquet")
+    """One raw feed as a file stream: ``<name>.parquet`` may be one file or a folder to which files are added."""
+    reader = spark.readStream.schema(SOURCE_TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    # Only a path that is a pattern may be a file as well as a folder.
+    return reader.parquet(table_path(source_dir, f"{{{name}}}"))
 
 
 def _as_union(df: DataFrame, name: str) -> DataFrame:

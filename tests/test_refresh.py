@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import dataclasses
+
+import pytest
 from pyspark.sql import functions as F
 
 from platewise import jobs
@@ -33,6 +36,28 @@ def test_load_rerun_and_restart(spark, sf001):
     assert _counts(refresh.incremental_refresh(spark, sources, resumed_root)) == first
 
 
+def test_stopped_load_is_resumed_and_late_delivery_removes_order(spark, sf001):
+    sources = read_feeds(spark, sf001)
+    root = new_work_folder(spark, "test-warehouse")
+    with pytest.raises(refresh.LoadStopped):
+        refresh.incremental_refresh(spark, sources, root, stop_before_cursor="dm_orders")
+    resumed = _counts(refresh.incremental_refresh(spark, sources, root))
+    assert resumed["fct_product_sales"] == jobs.load_fact_product_sales(spark, sf001).count() > 0
+    assert resumed["dm_courier_ledger"] == jobs.courier_ledger(spark, sf001).count()
+
+    # A second delivery of an order that is already in the fact, made up for the test.
+    delivered = refresh.current_snapshot(spark, refresh.Layout(root), "dds", "fct_product_sales").select("delivery_id", "order_id").first()
+    key = refresh.current_snapshot(spark, refresh.Layout(root), "dds", "dm_deliveries").where(F.col("id") == delivered.delivery_id).first().delivery_id
+    again = sources.delivery_feed.where(F.col("object_id") == key).limit(1).select(
+        (F.col("id") + 10**9).alias("id"), F.lit("second").alias("object_id"),
+        F.replace("object_value", F.lit(key), F.lit("second")).alias("object_value"), F.expr("update_ts + interval 900 days").alias("update_ts"),
+    )
+    later = dataclasses.replace(sources, delivery_feed=sources.delivery_feed.unionByName(again))
+    refresh.incremental_refresh(spark, later, root)
+    fact = refresh.current_snapshot(spark, refresh.Layout(root), "dds", "fct_product_sales")
+    assert fact.where(F.col("order_id") == delivered.order_id).count() == 0 and fact.count() > 0
+
+
 def test_document_cursor_takes_only_newer_versions(spark, sf001):
     spec = staging.FEED_BY_SOURCE["order_docs"]
     source = read_table(spark, sf001, "order_docs")
