@@ -91,20 +91,18 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True)
                 )
 
     stretches = keyed.mapInArrow(read, f"id {kind}, digest long, start long, suffixes long, anchor long, content long, place long, times long")
-    contents = stretches.groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.max("times").alias("times"), F.min(F.struct("id", "digest", "start")).alias("first")
-    )
-    buckets = contents.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("copies").alias("total"), F.max("times").alias("most")).where(
-        "total > 1 or most > 1"
-    ).drop("total")
-    found = contents.drop("times").join(buckets, "anchor")
-    is_first = F.struct("id", "digest", "start").eqNullSafe(F.col("first"))
-    marked = stretches.join(found, ["anchor", "content"]).select(
+    anchors = stretches.groupBy("anchor").agg(
+        F.count("*").alias("total"), F.max("times").alias("most"), (F.min("content") != F.max("content")).alias("differ")
+    ).where("total > 1 or most > 1").withColumnRenamed("anchor", "shared")
+    repeated = stretches.join(anchors, F.col("anchor") == F.col("shared")).drop("shared")
+    contents = repeated.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start")).alias("first"))
+    is_first = F.struct("id", "start").eqNullSafe(F.col("first"))
+    marked = repeated.join(contents, ["anchor", "content"]).select(
         "id", "digest", "start", "suffixes", "anchor", "place", "times",
-        F.least(F.lit(window), F.ceil(F.col("kinds") / BUCKET)).alias("parts"),
+        F.least(F.lit(window), F.ceil(F.col("total") / BUCKET)).alias("parts"),
         ((F.col("copies") > 1) & (F.lit(not keep_first) | ~is_first)).alias("whole"),
-        (is_first & ((F.col("kinds") > 1) | (F.col("most") > 1))).alias("compare"),
-    )
+        (is_first & (F.col("differ") | (F.col("most") > 1))).alias("compare"),
+    ).where("whole or compare")
     # A whole copy needs no comparing; it takes the same way, dealt out by its document.
     # Suffixes to compare are dealt by their distance to the anchor; where it stands twice, to all parts.
     step, last = F.ceil(F.lit(window) / F.col("parts")), F.col("start") + F.col("suffixes") - 1
