@@ -20,7 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir, new_work_folder
+from ..session import checkpoint_dir
+from .stored import stored
 
 FIELD = "<*>"
 
@@ -44,14 +45,6 @@ def _parsed(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:
         )).alias("lines"))
 
 
-def _stored(found: DataFrame) -> DataFrame:
-    """The rows as a written table. Its size is then known before a join with all lines is planned:
-    Spark sends a small one to every task instead of shuffling the lines."""
-    folder = new_work_folder(found.sparkSession, "templates")
-    found.write.parquet(folder)
-    return found.sparkSession.read.schema(found.schema).parquet(folder)
-
-
 def recurring_lines(docs: DataFrame, parsed: DataFrame, depth: int, least_tokens: int, least_documents: int = 10,
                     constant_share: float = 0.2, least_constant: float = 0.7) -> DataFrame:
     """(template, leaf): hashes of the masked lines that are instances of a recurring template."""
@@ -62,11 +55,11 @@ def recurring_lines(docs: DataFrame, parsed: DataFrame, depth: int, least_tokens
     recurring = leaves.groupBy("leaf", "representative").count().groupBy("leaf").agg(
         F.count("*").alias("different"), F.sum("count").alias("documents")
     ).where((F.col("different") >= least_documents) & (2 * F.col("different") >= F.col("documents"))).select("leaf")
-    recurring = _stored(recurring)
+    recurring = stored(recurring)
 
     each = docs.where("text is not null").select(F.explode(_masked(F.split("text", "\n"))).alias("masked"))
     each = each.withColumn("leaf", _leaf(F.col("masked"), depth, least_tokens))
-    patterns = _stored(each.where("leaf is not null").join(recurring, "leaf").groupBy("leaf", "masked").count())
+    patterns = stored(each.where("leaf is not null").join(recurring, "leaf").groupBy("leaf", "masked").count())
     tokens = patterns.select("leaf", F.xxhash64("masked").alias("template"), "count", F.posexplode(F.split("masked", " ")).alias("place", "token"))
     constant = tokens.groupBy("leaf", "place", "token").agg(F.sum("count").alias("with_token"))
     total = patterns.groupBy("leaf").agg(F.sum("count").alias("in_leaf"))
@@ -86,7 +79,7 @@ def without_recurring_lines(docs: DataFrame, depth: int = 4, least_tokens: int =
     """
     checkpoint_dir(docs.sparkSession)
     parsed = _parsed(docs, depth, least_tokens).checkpoint()
-    dropped = _stored(recurring_lines(docs, parsed, depth, least_tokens, **limits))
+    dropped = stored(recurring_lines(docs, parsed, depth, least_tokens, **limits))
     digest = F.xxhash64("text")
     found = parsed.select(F.col("id").alias("_id"), F.col("digest").alias("_digest"), F.posexplode("lines").alias("place", "line")).select(
         "_id", "_digest", "place", "line.template", "line.leaf"

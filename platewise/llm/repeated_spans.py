@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .byte_text import Chunk, byte_codes, chunks, mix, prefix_hash, sliding, span_hash
+from .stored import stored
 
 GRAM = 40
 #: Stretches of one anchor that go to one task before its bucket is split.
@@ -94,7 +95,7 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True)
     anchors = stretches.groupBy("anchor").agg(
         F.count("*").alias("total"), F.max("times").alias("most"), (F.min("content") != F.max("content")).alias("differ")
     ).where("total > 1 or most > 1").withColumnRenamed("anchor", "shared")
-    repeated = stretches.join(anchors, F.col("anchor") == F.col("shared")).drop("shared")
+    repeated = stored(stretches.join(anchors, F.col("anchor") == F.col("shared")).drop("shared"))
     contents = repeated.groupBy("anchor", "content").agg(F.count("*").alias("copies"), F.min(F.struct("id", "start")).alias("first"))
     is_first = F.struct("id", "start").eqNullSafe(F.col("first"))
     marked = repeated.join(contents, ["anchor", "content"]).select(
