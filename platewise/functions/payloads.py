@@ -114,6 +114,18 @@ def parse_json(json_text: Column, schema: T.StructType, single_quotes: bool = Fa
     return F.from_json(json_text, with_schema_and_corrupt(schema), opts)
 
 
+def parses(json_text: Column, parsed: Column, single_quotes: bool = False) -> Column:
+    """Whether the text is valid, also where a field has another type than the schema's.
+
+    Such a field is null in ``parsed``. Only texts that do not fit the schema are read again, without one.
+    """
+    flag = str(single_quotes).lower()
+    options = {"allowSingleQuotes": flag, "allowBackslashEscapingAnyCharacter": flag}
+    # Inside a list the parser also meets what follows the first value.
+    free = F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), "variant", options)
+    return parsed.isNotNull() & (parsed[CORRUPT].isNull() | free.isNotNull())
+
+
 # A bare word of either vocabulary, or a \x escape, anywhere in the text. Payloads
 # without one parse as they are; the rest are rewritten token by token first.
 NEEDS_REWRITE = r"(?<![A-Za-z_])(?:None|True|False|nan|NaN|null|true|false)(?![A-Za-z_])|\\x"
@@ -156,7 +168,7 @@ def decode_columns(df, text_col: str, schema: T.StructType, prefix: str = "p"):
         .withColumn(conv, F.when(F.col(slow), standard_json(F.col(tok))))
         .withColumn(raw, parse_json(F.coalesce(F.col(conv), text), schema, single_quotes=True))
     )
-    parsed_ok = F.col(raw).isNotNull() & F.col(f"{raw}.{CORRUPT}").isNull()
+    parsed_ok = parses(F.coalesce(F.col(conv), text), F.col(raw), single_quotes=True)
     slow_form = payload_form(text, F.col(tok), parsed_ok)
     fast_form = F.when(parsed_ok, F.when(_has_single_quoted(text), F.lit(FORM_LITERAL)).otherwise(F.lit(FORM_JSON))).otherwise(
         F.lit(FORM_UNDECODABLE)
@@ -179,7 +191,7 @@ def decode_strict_json(df, text_col: str, schema: T.StructType, prefix: str = "p
     """
     raw = f"_{prefix}_raw"
     out = df.withColumn(raw, parse_json(F.col(text_col), schema))
-    ok = F.col(raw).isNotNull() & F.col(f"{raw}.{CORRUPT}").isNull()
+    ok = parses(F.col(text_col), F.col(raw))
     fields = [F.col(f"{raw}.{f.name}").alias(f.name) for f in schema.fields]
     return (
         out.withColumn(f"{prefix}_ok", ok)

@@ -10,7 +10,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from platewise import schemas
-from platewise.functions.payloads import decode_columns
+from platewise.functions.payloads import decode_columns, decode_strict_json
 from platewise.operators.ids import assign_ids
 from platewise.operators.merge import insert_only, upsert
 from platewise.operators.versions import greatest_before, latest_per_key, type2_intervals
@@ -37,6 +37,27 @@ def test_decode_both_forms_and_rejects(spark):
     assert json.loads(out[1].p_json) == {"_id": "a", "name": "O'Neil", "login": None}
 
 
+def test_fields_of_unexpected_types_are_null_in_valid_payloads(spark):
+    valid = [
+        '{"_id": "a", "user": "u1", "order_items": {}, "cost": 3}',
+        "{'_id': 'a', 'user': 'u1', 'cost': 3, 'payment': None}",
+        '{"_id": "a", "order_items": ["x"], "cost": 3}',
+    ]
+    broken = ['{"_id": "a", "user": "u1"', '{"_id": "a", "user": "u1"} junk', "", None]
+    df = spark.createDataFrame([(t,) for t in valid + broken], "object_value string")
+    out = {r.object_value: r for r in decode_columns(df, "object_value", schemas.ORDER_PAYLOAD).collect()}
+    for text in valid:
+        p = out[text].p
+        assert (p["_id"], p.cost, p.user, p.order_items) == ("a", "3", None, None), text
+    assert [out[t].p_form for t in valid] == ["json", "literal", "json"]
+    assert all(out[t].p is None and out[t].p_form == "undecodable" for t in broken)
+
+    events = [('{"order_id": 7, "product_payments": "none"}', "7"), ("{'order_id': 7}", None), ('{"order_id": 7', None)]
+    df = spark.createDataFrame(events, "event_value string, expected string")
+    for row in decode_strict_json(df, "event_value", schemas.BONUS_TRANSACTION).collect():
+        assert row.p_ok == (row.expected is not None) and (row.p and row.p.order_id) == row.expected
+
+
 def test_decode_matches_python_literal_parser(spark, sf01):
     df = spark.read.parquet(f"{sf01}/order_docs.parquet")
     out = decode_columns(df, "object_value", schemas.ORDER_PAYLOAD).select("object_value", "p_form", "p_json").collect()
