@@ -47,8 +47,7 @@ def _fold(parts: int, held_out: int) -> Column:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity score, from a model trained on three of four folds."""
     docs = _table(spark, folder, "documents")
-    labels = _table(spark, folder, "labels").where(~_fold(4, 2)).select("doc_id", "toxic")
-    model = toxicity.train(docs.select("doc_id", "text", "lang").join(labels, "doc_id"))
+    model = toxicity.train(docs, _table(spark, folder, "labels").where(~_fold(4, 2)))
     return toxicity.score(docs, model).select(
         "doc_id", _fold(4, 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "toxic"
     )

@@ -1,8 +1,9 @@
-"""Results written between steps."""
+"""Results written between steps, and bounded samples."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..session import new_work_folder
 
@@ -17,3 +18,14 @@ def stored(found: DataFrame) -> DataFrame:
     folder = new_work_folder(found.sparkSession, "stored")
     found.write.parquet(folder)
     return found.sparkSession.read.schema(found.schema).parquet(folder)
+
+
+def least_hashed(rows: DataFrame, key: str, n: int) -> DataFrame:
+    """At most ``n`` of the rows, those whose ``key`` has the least hashes, in this order (column ``order``).
+
+    All rows are compared by their hashes alone, so that long columns are read but never
+    shuffled, except those of the chosen rows.
+    """
+    hashed = rows.withColumn("order", F.xxhash64(key))
+    last = hashed.select("order").orderBy("order").limit(n).agg(F.max("order")).first()[0]
+    return hashed.where(F.col("order") <= F.lit(last)).orderBy("order").limit(n)
