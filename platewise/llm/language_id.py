@@ -15,9 +15,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from .byte_text import chunks, word_table
+from .stored import least_hashed
 
 TEXT_BYTES = word_table(bytes(b for b in range(128) if not chr(b).isalpha()))
 SIZE, LENGTHS, ROWS = 1 << 12, (1, 2, 3), 256
@@ -84,8 +84,8 @@ def train(labelled: DataFrame, sample_rows: int = 3000, centroids: int = 3, acce
             for row, counts in _frequencies(batch.column("text")):
                 yield pa.RecordBatch.from_arrays([batch.column("lang").slice(row, len(counts)), pa.array([c.tobytes() for c in counts], pa.binary())], ["lang", "counts"])
 
-    sample = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("doc_id").alias("order")).orderBy("order").limit(sample_rows)
-    table = sample.mapInArrow(run, "lang string, counts binary").toArrow()
+    sample = least_hashed(labelled.select("doc_id", "lang", "text").where("lang is not null and text is not null"), "doc_id", sample_rows)
+    table = sample.select("lang", "text").mapInArrow(run, "lang string, counts binary").toArrow()
     langs = np.array(table.column("lang").to_pylist(), object)
     counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.float32).reshape(-1, SIZE)
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 0.1
