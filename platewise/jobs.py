@@ -15,7 +15,7 @@ from .operators.versions import changed_key_history as _changed_key_history
 from .plans import checks, diagnostics, staging
 from .plans.dimensions import courier_first_names, delivery_values, latest_delivery_rows
 from .plans.marts import monthly_rating, order_payouts, order_totals as _order_totals
-from .plans.warehouse import Warehouse
+from .plans.warehouse import KeyedWarehouse, Warehouse
 from .operators.ids import assign_ids
 from .sources.tables import read_feeds, read_table
 from .schemas import ENVELOPE_TABLES
@@ -25,6 +25,10 @@ def _warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
     return Warehouse(read_feeds(spark, source_dir))
 
 
+def _reports(spark: SparkSession, source_dir: str) -> KeyedWarehouse:
+    return KeyedWarehouse(read_feeds(spark, source_dir))
+
+
 def middle_id(df: DataFrame) -> int:
     """The staged id halfway between a table's least and greatest id."""
     row = df.agg(F.min("id").alias("lo"), F.max("id").alias("hi")).first()
@@ -134,27 +138,27 @@ def load_fact_product_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def settlement_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each restaurant is owed per day from closed orders."""
-    return _warehouse(spark, source_dir).settlement_report()
+    return _reports(spark, source_dir).settlement_report()
 
 
 def settlement_report_all_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily settlement counting facts whatever the state of their versions."""
-    return _warehouse(spark, source_dir).settlement_report(versions="all")
+    return _reports(spark, source_dir).settlement_report(versions="all")
 
 
 def courier_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each courier is owed per month, keyed by the courier dimension id."""
-    return _warehouse(spark, source_dir).courier_ledger()
+    return _reports(spark, source_dir).courier_ledger()
 
 
 def courier_ledger_by_business_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """The monthly courier ledger keyed by the courier's own identifier."""
-    return _warehouse(spark, source_dir).courier_ledger(key="business")
+    return _reports(spark, source_dir).courier_ledger(key="business")
 
 
 def courier_monthly_rating(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each courier's mean monthly rating and the payout tier it selects."""
-    w = _warehouse(spark, source_dir)
+    w = _reports(spark, source_dir)
     rating = monthly_rating(w.courier_orders)
     keys = w.dim_couriers.select(F.col("id").alias("courier_sid"), F.col("courier_id"))
     return rating.join(keys, "courier_sid").select(
@@ -164,7 +168,7 @@ def courier_monthly_rating(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def courier_order_payouts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-order courier payout behind the monthly ledger."""
-    w = _warehouse(spark, source_dir)
+    w = _reports(spark, source_dir)
     rows = order_payouts(w.courier_orders)
     return rows.select(
         "order_key", F.col("delivery_key").alias("delivery_id"), F.col("courier_key").alias("courier_id"),
@@ -175,7 +179,7 @@ def courier_order_payouts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each reconciled order's total with its delivery."""
-    w = _warehouse(spark, source_dir)
+    w = _reports(spark, source_dir)
     return _order_totals(w.fct_product_sales, w.dim_deliveries, w.dim_orders).select(
         "order_key", F.col("delivery_key").alias("delivery_id"), "line_count", "order_total",
         "bonus_payment_sum", "bonus_grant_sum", "tip_sum", "courier_rate",

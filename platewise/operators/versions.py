@@ -55,6 +55,18 @@ def type2_intervals(
     return joined.withColumn("active_to", active_to).drop("_next_key", "_next_start")
 
 
+def keyed_versions(versions: DataFrame, key: str, start_col: str = "active_from") -> DataFrame:
+    """Versions that carry their own key as ``id``: ``active_to`` is set for the open ones only.
+
+    Tells versions apart without the sort that numbering needs.
+    """
+    last = versions.groupBy(F.col(key).alias("_key")).agg(F.max(start_col).alias("_last"))
+    active_to = F.when(F.col(start_col).eqNullSafe(F.col("_last")), F.lit(OPEN_END).cast("timestamp_ntz"))
+    return versions.join(last, F.col(key) == F.col("_key")).select(
+        F.struct(key, start_col).alias("id"), *versions.columns, active_to.alias("active_to")
+    )
+
+
 def is_open(col: str = "active_to"):
     return F.col(col) == F.lit(OPEN_END).cast("timestamp_ntz")
 

@@ -38,19 +38,27 @@ def _versions(df: DataFrame, table: str, fields: dict[str, str]) -> DataFrame:
     return one_row_per_version(rows, "object_id", "update_ts", "id", list(fields))
 
 
+def user_versions(user_docs: DataFrame) -> DataFrame:
+    """user_id, user_name, user_login and active_from of each version."""
+    v = _versions(user_docs, "user_docs", {"user_name": "name", "user_login": "login"})
+    return v.select(F.col("object_id").alias("user_id"), "user_name", "user_login", F.col("update_ts").alias("active_from"))
+
+
 def dim_users(user_docs: DataFrame) -> DataFrame:
     """id, user_id, user_name, user_login, active_from, active_to (type 2)."""
-    v = _versions(user_docs, "user_docs", {"user_name": "name", "user_login": "login"})
-    v = v.select(F.col("object_id").alias("user_id"), "user_name", "user_login", F.col("update_ts").alias("active_from"))
-    out = type2_intervals(v, "user_id")
+    out = type2_intervals(user_versions(user_docs), "user_id")
     return out.select("id", "user_id", "user_name", "user_login", "active_from", "active_to")
 
 
+def restaurant_versions(restaurant_docs: DataFrame) -> DataFrame:
+    """restaurant_id, restaurant_name and active_from of each version."""
+    v = _versions(restaurant_docs, "restaurant_docs", {"restaurant_name": "name"})
+    return v.select(F.col("object_id").alias("restaurant_id"), "restaurant_name", F.col("update_ts").alias("active_from"))
+
+
 def dim_restaurants(restaurant_docs: DataFrame) -> DataFrame:
     """id, restaurant_id, restaurant_name, active_from, active_to (type 2)."""
-    v = _versions(restaurant_docs, "restaurant_docs", {"restaurant_name": "name"})
-    v = v.select(F.col("object_id").alias("restaurant_id"), "restaurant_name", F.col("update_ts").alias("active_from"))
-    out = type2_intervals(v, "restaurant_id")
+    out = type2_intervals(restaurant_versions(restaurant_docs), "restaurant_id")
     return out.select("id", "restaurant_id", "restaurant_name", "active_from", "active_to")
 
 
@@ -148,11 +156,12 @@ def latest_order_rows(order_docs: DataFrame) -> DataFrame:
     return latest.select(F.col("object_id").alias("order_key"), F.col("id").alias("staged_id"), "update_ts", "p")
 
 
-def dim_orders(latest_orders: DataFrame, users: DataFrame, restaurants: DataFrame, timestamps: DataFrame) -> DataFrame:
-    """id, user_id, restaurant_id, timestamp_id, order_key, order_status (type 1).
+def order_values(latest_orders: DataFrame, users: DataFrame, restaurants: DataFrame, timestamps: DataFrame | None) -> DataFrame:
+    """user_id, restaurant_id, timestamp_id, order_key, order_status of each latest order version.
 
     ``latest_orders`` is ``latest_order_rows`` of the feed. Orders bind to the user and
-    restaurant versions open at load time.
+    restaurant versions open at load time. Without ``timestamps`` the time id is the
+    instant itself. No row ids are assigned here.
     """
     rows = latest_orders.select(
         "order_key", "update_ts",
@@ -161,7 +170,15 @@ def dim_orders(latest_orders: DataFrame, users: DataFrame, restaurants: DataFram
     )
     u = users.where(is_open()).select(F.col("id").alias("user_id"), F.col("user_id").alias("_ukey"))
     r = restaurants.where(is_open()).select(F.col("id").alias("restaurant_id"), F.col("restaurant_id").alias("_rkey"))
-    t = timestamps.select(F.col("id").alias("timestamp_id"), F.col("ts").alias("update_ts"))
-    joined = rows.join(u, "_ukey").join(r, "_rkey").join(t, "update_ts")
-    out = assign_ids(joined.select("user_id", "restaurant_id", "timestamp_id", "order_key", "order_status"), ["order_key"])
+    joined = rows.join(u, "_ukey").join(r, "_rkey")
+    if timestamps is None:
+        joined = joined.where(F.col("update_ts").isNotNull()).withColumn("timestamp_id", F.col("update_ts"))
+    else:
+        joined = joined.join(timestamps.select(F.col("id").alias("timestamp_id"), F.col("ts").alias("update_ts")), "update_ts")
+    return joined.select("user_id", "restaurant_id", "timestamp_id", "order_key", "order_status")
+
+
+def dim_orders(latest_orders: DataFrame, users: DataFrame, restaurants: DataFrame, timestamps: DataFrame) -> DataFrame:
+    """id, user_id, restaurant_id, timestamp_id, order_key, order_status (type 1)."""
+    out = assign_ids(order_values(latest_orders, users, restaurants, timestamps), ["order_key"])
     return out.select("id", "user_id", "restaurant_id", "timestamp_id", "order_key", "order_status")

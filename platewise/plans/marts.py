@@ -42,12 +42,20 @@ def _dec(value: Decimal, dtype: str) -> Column:
     return F.lit(value).cast(dtype)
 
 
+def _dated(rows: DataFrame, timestamps: DataFrame | None) -> DataFrame:
+    """Rows with the date, year and month of their ``timestamp_id``; without a table of
+    timestamps that column holds the instant itself."""
+    if timestamps is None:
+        return rows.withColumns({"date": F.to_date("timestamp_id"), "year": F.year("timestamp_id"), "month": F.month("timestamp_id")})
+    return rows.join(timestamps.select(F.col("id").alias("timestamp_id"), "date", "year", "month"), "timestamp_id")
+
+
 def settlement_report(
     fact: DataFrame,
     orders: DataFrame,
     products: DataFrame,
     restaurants: DataFrame,
-    timestamps: DataFrame,
+    timestamps: DataFrame | None,
     versions: str = "open",
     fee_rate: Decimal = FEE_RATE,
 ) -> DataFrame:
@@ -57,19 +65,18 @@ def settlement_report(
     only facts whose product and restaurant versions are both open count; with
     ``versions="all"`` every fact counts, named after the restaurant's open version.
     """
-    o = orders.select(F.col("id").alias("order_id"), "order_status", "timestamp_id")
+    o = _dated(orders.where(F.col("order_status") == F.lit("CLOSED")), timestamps).select(
+        F.col("id").alias("order_id"), F.col("date").alias("settlement_date")
+    )
     p = products.select(F.col("id").alias("product_id"), F.col("restaurant_id").alias("_rsid"), F.col("active_to").alias("_pto"))
     r = restaurants.select(
         F.col("id").alias("_rsid"), F.col("restaurant_id"), F.col("restaurant_name"), F.col("active_to").alias("_rto")
     )
-    t = timestamps.select(F.col("id").alias("timestamp_id"), F.col("date").alias("settlement_date"))
     rows = (
         fact.select("order_id", "product_id", "total_sum", "bonus_payment", "bonus_grant")
         .join(o, "order_id")
-        .where(F.col("order_status") == F.lit("CLOSED"))
         .join(p, "product_id")
         .join(r, "_rsid")
-        .join(t, "timestamp_id")
     )
     if versions == "open":
         rows = rows.where(is_open("_pto") & is_open("_rto"))
@@ -141,12 +148,11 @@ def rounded_mean_3(rate_sum: Column, n: Column) -> Column:
     return (exact.cast("decimal(20,0)") / F.lit(1000)).cast(schemas.RATE)
 
 
-def courier_orders(fact: DataFrame, orders: DataFrame, deliveries: DataFrame, couriers: DataFrame, timestamps: DataFrame) -> DataFrame:
+def courier_orders(fact: DataFrame, orders: DataFrame, deliveries: DataFrame, couriers: DataFrame, timestamps: DataFrame | None) -> DataFrame:
     """One row per fact order: its exact total, courier, rating, tip and order month."""
     per = fact.groupBy("order_id", "delivery_id").agg(F.sum("total_sum").cast(schemas.ORDER_TOTAL).alias("order_total"))
-    o = orders.select(F.col("id").alias("order_id"), "order_key", "timestamp_id")
-    t = timestamps.select(
-        F.col("id").alias("timestamp_id"),
+    o = _dated(orders, timestamps).select(
+        F.col("id").alias("order_id"), "order_key",
         F.col("year").cast("int").alias("settlement_year"),
         F.col("month").cast("int").alias("settlement_month"),
     )
@@ -155,7 +161,7 @@ def courier_orders(fact: DataFrame, orders: DataFrame, deliveries: DataFrame, co
         F.col("courier_id").alias("courier_sid"), "courier_rate", "tip_sum",
     )
     c = couriers.select(F.col("id").alias("courier_sid"), F.col("courier_id").alias("courier_key"), "courier_name")
-    return per.join(o, "order_id").join(t, "timestamp_id").join(d, "delivery_id").join(c, "courier_sid")
+    return per.join(o, "order_id").join(d, "delivery_id").join(c, "courier_sid")
 
 
 MONTH_KEYS = ["courier_sid", "settlement_year", "settlement_month"]

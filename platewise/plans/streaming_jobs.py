@@ -12,7 +12,7 @@ from ..session import new_work_folder
 from ..streaming import feeds as sf
 from .decode import decodable
 from .refresh import Layout, incremental_refresh, table_counts
-from .warehouse import Warehouse
+from .warehouse import KeyedWarehouse, Warehouse
 
 ORDER_STATUS = T.StructType([
     T.StructField("order_key", T.StringType()),
@@ -63,7 +63,7 @@ def _report_stream(spark: SparkSession, source_dir: str, work: str, build) -> Da
     def on_batch(batch: DataFrame, epoch: int) -> None:
         sf.write_batch(batch, staged, epoch)
         rows = sf.read_batches(spark, staged, UNION_SCHEMA)
-        w = Warehouse(sf.staged_union_to_feeds(spark, rows))
+        w = KeyedWarehouse(sf.staged_union_to_feeds(spark, rows))
         sf.write_batch(build(w), out, epoch)
 
     sf.run_available_now(sf.union_stream(spark, source_dir, REPORT_INPUTS), f"{work}/_chk_report", on_batch)

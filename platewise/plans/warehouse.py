@@ -9,7 +9,10 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from ..operators.versions import keyed_versions, latest_per_key
+from ..schemas import OPEN_END
 from ..session import checkpoint_dir
 from ..sources.tables import Feeds
 from . import dimensions as dims
@@ -81,9 +84,10 @@ class Warehouse:
 
     @cached_property
     def courier_orders(self) -> DataFrame:
+        """Per-order rows, stored once: the ledger reads them for the monthly means and for the payouts."""
         return marts.courier_orders(
             self.fct_product_sales, self.dim_orders, self.dim_deliveries, self.dim_couriers, self.dim_timestamps
-        )
+        ).checkpoint(eager=True)
 
     def courier_ledger(self, key: str = "surrogate") -> DataFrame:
         return marts.courier_ledger(self.courier_orders, key=key)
@@ -102,3 +106,43 @@ class Warehouse:
             "dm_settlement_report": self.settlement_report(),
             "dm_courier_ledger": self.courier_ledger(),
         }
+
+
+def _open_rows(versions: DataFrame, key: str) -> DataFrame:
+    """The open version of each key, with the key as its id."""
+    values = [c for c in versions.columns if c not in (key, "active_from")]
+    last = latest_per_key(versions, [key], ["active_from"], values)
+    return last.withColumns({"id": F.col(key), "active_to": F.lit(OPEN_END).cast("timestamp_ntz")})
+
+
+class KeyedWarehouse(Warehouse):
+    """The same model with business keys in place of row ids, for reports that show no ids.
+
+    Numbering a table sorts and checkpoints it; joining on its key needs neither. Users and
+    products are reduced to their open versions, the only ones that orders and the fact bind
+    to. Couriers stay numbered, as their ledger shows the number.
+    """
+
+    dim_timestamps = None  # an order's time id is its instant
+
+    @cached_property
+    def dim_users(self) -> DataFrame:
+        return _open_rows(dims.user_versions(self.feeds.user_docs), "user_id")
+
+    @cached_property
+    def dim_restaurants(self) -> DataFrame:
+        return keyed_versions(dims.restaurant_versions(self.feeds.restaurant_docs), "restaurant_id")
+
+    @cached_property
+    def dim_products(self) -> DataFrame:
+        return _open_rows(dims.product_versions(self.feeds.restaurant_docs, self.dim_restaurants), "product_id")
+
+    @cached_property
+    def dim_deliveries(self) -> DataFrame:
+        known = self.latest_deliveries.where(F.col("update_ts").isNotNull())
+        return dims.delivery_values(known, self.dim_couriers, None).withColumn("id", F.col("delivery_id"))
+
+    @cached_property
+    def dim_orders(self) -> DataFrame:
+        rows = dims.order_values(self.latest_orders, self.dim_users, self.dim_restaurants, None)
+        return rows.withColumn("id", F.col("order_key"))

@@ -13,7 +13,7 @@ from decimal import Decimal
 import pytest
 
 from platewise import schemas
-from platewise.plans.warehouse import Warehouse
+from platewise.plans.warehouse import KeyedWarehouse, Warehouse
 from platewise.sources.tables import Feeds
 
 
@@ -26,7 +26,7 @@ def lit(d) -> str:
 
 
 @pytest.fixture(scope="module")
-def warehouse(spark):
+def feeds(spark):
     users = [(1, "u1", lit({"_id": "u1", "name": "Ann", "login": "ann"}), ts(1, 1, 9)),
              (2, "u1", lit({"_id": "u1", "name": "Anna", "login": "ann"}), ts(1, 15, 9))]
     menu1 = [{"_id": "p1", "name": "Soup", "price": 100}, {"_id": "p2", "name": "Pie", "price": 500}]
@@ -57,7 +57,7 @@ def warehouse(spark):
             tx = {"user_id": 1, "order_id": key, "product_payments": [
                 {"product_id": p, "bonus_payment": paid, "bonus_grant": granted} for p, paid, granted in lines]}
             events.append((i, when, "bonus_transaction", json.dumps(tx)))
-    feeds = Feeds(
+    return Feeds(
         bonus_users=spark.createDataFrame([(1, "u1")], schemas.BONUS_USERS),
         bonus_ranks=spark.createDataFrame([], schemas.BONUS_RANKS),
         bonus_outbox=spark.createDataFrame(events, schemas.BONUS_OUTBOX),
@@ -67,9 +67,19 @@ def warehouse(spark):
         courier_feed=spark.createDataFrame(couriers, schemas.COURIER_ENVELOPE),
         delivery_feed=spark.createDataFrame(delivery_rows, schemas.ENVELOPE),
     )
+
+
+@pytest.fixture(scope="module")
+def warehouse(feeds):
     return Warehouse(feeds)
 
 
+@pytest.fixture(scope="module", params=[Warehouse, KeyedWarehouse])
+def reports(request, feeds):
+    """Both ways of telling rows apart give the same reports."""
+    return request.param(feeds)
+
+
 def test_row_counts(warehouse):
     counts = {name: df.count() for name, df in warehouse.tables().items()}
     assert counts["dm_users"] == 2
@@ -91,8 +101,8 @@ def test_version_intervals(warehouse):
     assert ("p2", ts(1, 1, 10), schemas.OPEN_END) in products
 
 
-def test_settlement_report(warehouse):
-    rows = [r.asDict() for r in warehouse.settlement_report().collect()]
+def test_settlement_report(reports):
+    rows = [r.asDict() for r in reports.settlement_report().collect()]
     assert rows == [{
         "restaurant_id": "r1", "restaurant_name": "Alpha II", "settlement_date": dt.date(2022, 2, 10),
         "orders_count": 2, "orders_total_sum": Decimal("2360.10"), "orders_bonus_payment_sum": Decimal("40.00"),
@@ -101,8 +111,8 @@ def test_settlement_report(warehouse):
     }]
 
 
-def test_courier_ledger(warehouse):
-    rows = sorted(tuple(r) for r in warehouse.courier_ledger().collect())
+def test_courier_ledger(reports):
+    rows = sorted(tuple(r) for r in reports.courier_ledger().collect())
     d = Decimal
     assert rows == [
         ("1", "Kim", 2022, 2, d("4.500"), 2, d("2360.10"), d("590.03"), d("354.20"), d("110.10"), d("458.80")),
@@ -111,7 +121,7 @@ def test_courier_ledger(warehouse):
     ]
 
 
-def test_all_versions_report_keeps_closed_restaurant_version(warehouse):
-    rows = {(r.restaurant_name, r.settlement_date): r for r in warehouse.settlement_report(versions="all").collect()}
+def test_all_versions_report_keeps_closed_restaurant_version(reports):
+    rows = {(r.restaurant_name, r.settlement_date): r for r in reports.settlement_report(versions="all").collect()}
     jan = rows[("Alpha II", dt.date(2022, 1, 31))]
     assert jan.orders_count == 1 and jan.orders_total_sum == Decimal("500.00")
