@@ -1,15 +1,15 @@
 """Removing lines that recur across documents, found as log templates.
 
-Boilerplate repeats with variable fields: dates, numbers, names. Lines are therefore parsed
-as log lines are, by a tree of fixed depth. Its levels are the number of tokens and the first
-few tokens, in which any token with a digit counts as a field; a leaf is one such path. In a
-leaf that recurs, a place where one token stands in a good share of the lines is constant and
-the other places are fields. A line whose places are mostly constant is an instance of a
-recurring template and is dropped wherever it stands.
+Boilerplate repeats with variable fields: dates, numbers, names. Any token with a digit counts
+as a field, and a line with its fields masked is a template.
 
-Copies of a document share all lines and are not boilerplate. So a document is represented by
-the least hash of its lines' openings, which copies with small changes mostly have in common, and a leaf recurs only if
-enough different representatives have it, at least half as many as documents.
+Fields without digits are found as in log parsing, by a tree of fixed depth. Its levels are the
+number of tokens and the first few tokens; a leaf is one such path. In a leaf that enough different documents have, a place where one token stands in
+a good share of the lines is constant and the other places are fields. A line whose places are
+mostly constant is dropped as well.
+
+Copies of a document share all lines and are not boilerplate, so a group of copies counts as one
+document (see ``_with_keys``).
 
 All steps are DataFrame expressions. Counts are summed before they are shuffled, so a line that
 a large part of all documents has is no large group anywhere.
@@ -24,11 +24,12 @@ from ..session import checkpoint_dir
 from .stored import stored
 
 FIELD = "<*>"
+PHRASE_ENDS = "[.,;:!?\u3001\u3002\uff0c\uff01\uff1f]+"
 
 
-def _masked(lines: Column) -> Column:
+def _masked(text: Column) -> Column:
     """The lines without outer white space, with a field for every number."""
-    return F.transform(lines, lambda line: F.regexp_replace(F.btrim(line, F.lit(" \t\r")), "[0-9]+", FIELD))
+    return F.transform(F.split(text, "\n"), lambda line: F.regexp_replace(F.btrim(line, F.lit(" \t\r")), "[0-9]+", FIELD))
 
 
 def _leaf(masked: Column, depth: int, least_tokens: int) -> Column:
@@ -38,37 +39,66 @@ def _leaf(masked: Column, depth: int, least_tokens: int) -> Column:
 
 
 def _parsed(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:
-    """(id, digest, lines): for each text the leaf, template and opening of its lines, as hashes."""
+    """(row, id, digest, lines): for each text the leaf, template, length and phrases of its lines, as hashes."""
+    phrases = lambda m: F.transform(F.filter(F.split(m, PHRASE_ENDS), lambda p: F.btrim(p) != ""), lambda p: F.xxhash64(F.btrim(p)))
     return docs.where("text is not null").select(
-        F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"), F.transform(_masked(F.split("text", "\n")), lambda m: F.struct(
-            _leaf(m, depth, least_tokens).alias("leaf"), F.xxhash64(m).alias("template"), F.xxhash64(F.substring_index(m, " ", depth)).alias("opening")
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"),
+        F.transform(_masked(F.col("text")), lambda m: F.struct(
+            _leaf(m, depth, least_tokens).alias("leaf"), F.xxhash64(m).alias("template"), F.length(m).alias("size"), phrases(m).alias("phrases")
         )).alias("lines"))
 
 
+def _with_keys(parsed: DataFrame, least_documents: int, own_share: float) -> DataFrame:
+    """(row, key): equal keys for copies of a document, also for most changed ones.
+
+    A line of which no phrase recurs is a document's own. Where such lines make up
+    ``own_share`` of a text, one of their phrases is its key, which no recurring line can be.
+    Other texts are copies, whose changed lines still have phrases in common, or boilerplate
+    alone. Their key is a phrase about as frequent as the rarer ones of their recurring phrases:
+    what ten groups of copies share is more frequent than that.
+    """
+    each = parsed.select("row", F.explode(F.array_distinct(F.flatten("lines.phrases"))).alias("phrase"))
+    recurring = stored(each.groupBy("phrase").agg(F.count("*").alias("documents")).where(F.col("documents") >= least_documents))
+    found = each.join(recurring, "phrase").groupBy("row").agg(F.sort_array(F.collect_list(F.struct("documents", "phrase"))).alias("found"))
+    usual = F.get("found", F.floor(F.size("found") / 4).cast("int"))["documents"]
+    near = F.filter("found", lambda x: (2 * x["documents"] >= F.col("usual")) & (x["documents"] <= 4 * F.col("usual")))
+    shared = found.withColumn("usual", usual).select("row", F.array_min(F.transform(near, lambda x: x["phrase"])).alias("shared"))
+
+    lines = parsed.select("row", F.posexplode("lines").alias("place", "line")).select(
+        "row", "place", "line.size", F.explode("line.phrases").alias("phrase")
+    ).join(recurring, "phrase", "left").groupBy("row", "place").agg(
+        F.first("size").alias("size"), F.min("phrase").alias("least"), F.count("documents").alias("known")
+    )
+    own = F.col("known") == 0
+    texts = lines.groupBy("row").agg(
+        F.sum("size").alias("size"), F.sum(F.when(own, F.col("size")).otherwise(0)).alias("own"), F.min(F.when(own, F.col("least"))).alias("least")
+    )
+    speaks = (F.col("own") > 0) & (F.col("own") >= own_share * F.col("size"))
+    return texts.join(shared, "row", "left").select("row", F.when(speaks, F.col("least")).otherwise(F.col("shared")).alias("key"))
+
+
 def recurring_lines(docs: DataFrame, parsed: DataFrame, depth: int, least_tokens: int, least_documents: int = 10,
-                    constant_share: float = 0.2, least_constant: float = 0.7) -> DataFrame:
+                    constant_share: float = 0.2, least_constant: float = 0.7, own_share: float = 0.2) -> DataFrame:
     """(template, leaf): hashes of the masked lines that are instances of a recurring template."""
-    leaves = parsed.select(
-        F.array_min(F.transform("lines", lambda x: F.when(x["leaf"].isNotNull(), x["opening"]))).alias("representative"),
-        F.explode(F.array_distinct("lines.leaf")).alias("leaf"),
-    ).where("leaf is not null")
-    recurring = leaves.groupBy("leaf", "representative").count().groupBy("leaf").agg(
-        F.count("*").alias("different"), F.sum("count").alias("documents")
-    ).where((F.col("different") >= least_documents) & (2 * F.col("different") >= F.col("documents"))).select("leaf")
-    recurring = stored(recurring)
-
-    each = docs.where("text is not null").select(F.explode(_masked(F.split("text", "\n"))).alias("masked"))
-    each = each.withColumn("leaf", _leaf(F.col("masked"), depth, least_tokens))
-    patterns = stored(each.where("leaf is not null").join(recurring, "leaf").groupBy("leaf", "masked").count())
-    tokens = patterns.select("leaf", F.xxhash64("masked").alias("template"), "count", F.posexplode(F.split("masked", " ")).alias("place", "token"))
-    constant = tokens.groupBy("leaf", "place", "token").agg(F.sum("count").alias("with_token"))
-    total = patterns.groupBy("leaf").agg(F.sum("count").alias("in_leaf"))
+    keyed = parsed.select("row", F.array_distinct(F.transform("lines", lambda x: F.struct(x["leaf"].alias("leaf"), x["template"].alias("template")))).alias("lines"))
+    seen = keyed.join(_with_keys(parsed, least_documents, own_share), "row").select("key", F.inline("lines")).where("leaf is not null").distinct()
+    seen = stored(seen)
+    counts = stored(seen.groupBy("leaf", "template").agg(F.count("*").alias("different")))
+    recurring = stored(seen.select("leaf", "key").distinct().groupBy("leaf").count().where(F.col("count") >= least_documents).select("leaf"))
+
+    each = docs.where("text is not null").select(F.explode(_masked(F.col("text"))).alias("masked"))
+    each = each.withColumn("leaf", _leaf(F.col("masked"), depth, least_tokens)).join(recurring, "leaf").distinct()
+    patterns = stored(each.withColumn("template", F.xxhash64("masked")).join(counts, ["leaf", "template"]))
+    tokens = patterns.select("leaf", "template", "different", F.posexplode(F.split("masked", " ")).alias("place", "token"))
+    constant = tokens.groupBy("leaf", "place", "token").agg(F.sum("different").alias("with_token"))
+    total = patterns.groupBy("leaf").agg(F.sum("different").alias("in_leaf"))
     constant = constant.join(total, "leaf").where(
         (F.col("with_token") >= least_documents) & (F.col("with_token") >= constant_share * F.col("in_leaf"))
     ).select("leaf", "place", "token", F.lit(1).alias("constant"))
-    return tokens.join(constant, ["leaf", "place", "token"], "left").groupBy("template", "leaf").agg(
+    alike = tokens.join(constant, ["leaf", "place", "token"], "left").groupBy("template", "leaf").agg(
         F.count("constant").alias("constants"), F.count("*").alias("tokens")
     ).where(F.col("constants") >= least_constant * F.col("tokens")).select("template", "leaf")
+    return alike
 
 
 def without_recurring_lines(docs: DataFrame, depth: int = 4, least_tokens: int = 3, **limits: float) -> DataFrame:
@@ -78,7 +108,7 @@ def without_recurring_lines(docs: DataFrame, depth: int = 4, least_tokens: int =
     empty text has no lines to drop. A column ``dropped_lines`` that exists is replaced.
     """
     checkpoint_dir(docs.sparkSession)
-    parsed = _parsed(docs, depth, least_tokens).checkpoint()
+    parsed = stored(_parsed(docs, depth, least_tokens))
     dropped = stored(recurring_lines(docs, parsed, depth, least_tokens, **limits))
     digest = F.xxhash64("text")
     found = parsed.select(F.col("id").alias("_id"), F.col("digest").alias("_digest"), F.posexplode("lines").alias("place", "line")).select(

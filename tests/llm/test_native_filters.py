@@ -42,3 +42,20 @@ def test_recurring_lines(spark):
     assert all(got[100 + i] == (copied, 0) for i in range(40))
     assert got[None] == ("", 1) and got[201] == (None, 0) and got[202] == ("", 0) and got[203] == ("ok", 0)
     assert without_recurring_lines(df.limit(0)).count() == 0
+
+
+def _prose(i: int, words: int = 8) -> str:
+    return " ".join("".join(chr(97 + (i * 7919 + k * 104729) // 26**p % 26) for p in range(5)) for k in range(words))
+
+
+def _stripped(spark, texts: list[str]) -> list[str]:
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    return [r.text for r in without_recurring_lines(df).orderBy("doc_id").collect()]
+
+
+def test_blocks_of_recurring_lines(spark):
+    block = [_prose(9000 + k) for k in range(10)]
+    own = ["\n".join(_prose(10 * i + k) for k in range(3)) for i in range(40)]
+    copied = f"{_prose(5000)}\n{_prose(5001)}\n{block[0]}"
+    got = _stripped(spark, ["\n".join([*block, o]) for o in own] + [copied] * 100)
+    assert got[:40] == own and set(got[40:]) == {f"{_prose(5000)}\n{_prose(5001)}"}
