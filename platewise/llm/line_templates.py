@@ -24,12 +24,24 @@ from ..session import checkpoint_dir
 from .stored import stored
 
 FIELD = "<*>"
+#: White space within a line, but for single blanks.
+WIDE_SPACE = r"[\s\p{Z}&&[^\n ]][\s\p{Z}&&[^\n]]*| [\s\p{Z}&&[^\n]]+"
+#: Scripts without blanks between words: there a field ends where the letters begin.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WITH_DIGIT = rf"(?<![^ {UNSPACED}])[^ 0-9{UNSPACED}]*+[0-9][^ {UNSPACED}]*+"
 PHRASE_ENDS = "[.,;:!?\u3001\u3002\uff0c\uff01\uff1f]+"
 
 
+def _masked_line(line: Column) -> Column:
+    # Lines of numbers alone have no words in common: they are compared as they are.
+    masked = F.regexp_replace(line, WITH_DIGIT, FIELD)
+    return F.when(line.rlike("[0-9]") & F.regexp_replace(line, WITH_DIGIT, "").rlike(r"\p{L}"), masked).otherwise(line)
+
+
 def _masked(text: Column) -> Column:
-    """The lines without outer white space, with a field for every number."""
-    return F.transform(F.split(text, "\n"), lambda line: F.regexp_replace(F.btrim(line, F.lit(" \t\r")), "[0-9]+", FIELD))
+    """The lines with single blanks between tokens, and a field for every token with a digit."""
+    lines = F.transform(F.split(F.regexp_replace(text, WIDE_SPACE, " "), "\n"), lambda line: F.btrim(line))
+    return F.transform(lines, _masked_line)
 
 
 def _leaf(masked: Column, depth: int, least_tokens: int) -> Column:

@@ -59,3 +59,11 @@ def test_blocks_of_recurring_lines(spark):
     copied = f"{_prose(5000)}\n{_prose(5001)}\n{block[0]}"
     got = _stripped(spark, ["\n".join([*block, o]) for o in own] + [copied] * 100)
     assert got[:40] == own and set(got[40:]) == {f"{_prose(5000)}\n{_prose(5001)}"}
+
+
+def test_fields_and_blanks(spark):
+    """Tickets made up for the test."""
+    own = [_prose(i, 12) for i in range(30)]
+    tickets = [f"Ticket {chr(97 + i % 26)}{i}f was{' ' * (1 + i % 3)}closed\tby the desk" for i in range(30)]
+    numbers = [f"{i}.5 {i + 1}" for i in range(30)]
+    assert _stripped(spark, [f"{o}\n{t}\n{n}" for o, t, n in zip(own, tickets, numbers)]) == [f"{o}\n{n}" for o, n in zip(own, numbers)]
