@@ -1,7 +1,8 @@
 """Removing lines that recur across documents, found as log templates.
 
 Boilerplate repeats with variable fields: dates, numbers, names. Any token with a digit counts
-as a field, and a line with its fields masked is a template.
+as a field, and a line with its fields masked is a template. A template that stands in enough
+different documents is dropped wherever it stands.
 
 Fields without digits are found as in log parsing, by a tree of fixed depth. Its levels are the
 number of tokens and the first few tokens; a leaf is one such path. In a leaf that enough different documents have, a place where one token stands in
@@ -91,11 +92,12 @@ def _with_keys(parsed: DataFrame, least_documents: int, own_share: float) -> Dat
 
 def recurring_lines(docs: DataFrame, parsed: DataFrame, depth: int, least_tokens: int, least_documents: int = 10,
                     constant_share: float = 0.2, least_constant: float = 0.7, own_share: float = 0.2) -> DataFrame:
-    """(template, leaf): hashes of the masked lines that are instances of a recurring template."""
+    """(template, leaf): hashes of the masked lines that recur or are instances of a recurring template."""
     keyed = parsed.select("row", F.array_distinct(F.transform("lines", lambda x: F.struct(x["leaf"].alias("leaf"), x["template"].alias("template")))).alias("lines"))
     seen = keyed.join(_with_keys(parsed, least_documents, own_share), "row").select("key", F.inline("lines")).where("leaf is not null").distinct()
     seen = stored(seen)
     counts = stored(seen.groupBy("leaf", "template").agg(F.count("*").alias("different")))
+    often = counts.where(F.col("different") >= least_documents).select("template", "leaf")
     recurring = stored(seen.select("leaf", "key").distinct().groupBy("leaf").count().where(F.col("count") >= least_documents).select("leaf"))
 
     each = docs.where("text is not null").select(F.explode(_masked(F.col("text"))).alias("masked"))
@@ -110,7 +112,7 @@ def recurring_lines(docs: DataFrame, parsed: DataFrame, depth: int, least_tokens
     alike = tokens.join(constant, ["leaf", "place", "token"], "left").groupBy("template", "leaf").agg(
         F.count("constant").alias("constants"), F.count("*").alias("tokens")
     ).where(F.col("constants") >= least_constant * F.col("tokens")).select("template", "leaf")
-    return alike
+    return often.unionAll(alike).distinct()
 
 
 def without_recurring_lines(docs: DataFrame, depth: int = 4, least_tokens: int = 3, **limits: float) -> DataFrame:

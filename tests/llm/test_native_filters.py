@@ -67,3 +67,9 @@ def test_fields_and_blanks(spark):
     tickets = [f"Ticket {chr(97 + i % 26)}{i}f was{' ' * (1 + i % 3)}closed\tby the desk" for i in range(30)]
     numbers = [f"{i}.5 {i + 1}" for i in range(30)]
     assert _stripped(spark, [f"{o}\n{t}\n{n}" for o, t, n in zip(own, tickets, numbers)]) == [f"{o}\n{n}" for o, n in zip(own, numbers)]
+
+
+def test_notices_that_share_a_leaf(spark):
+    own = [_prose(i, 12) for i in range(90)]
+    notices = [f"Please note that all {_prose(7000 + k, 5)}" for k in range(6)]
+    assert _stripped(spark, [f"{o}\n{notices[i % 6]}" for i, o in enumerate(own)]) == own
