@@ -2,10 +2,11 @@
 
 Boilerplate repeats with variable fields: dates, numbers, names. Any token with a digit counts
 as a field, and a line with its fields masked is a template. A template that stands in enough
-different documents is dropped wherever it stands.
+different documents is dropped wherever it stands, however short it is.
 
 Fields without digits are found as in log parsing, by a tree of fixed depth. Its levels are the
-number of tokens and the first few tokens; a leaf is one such path. In a leaf that enough different documents have, a place where one token stands in
+number of tokens and the first few tokens; a leaf is one such path, and short lines have leaves
+of their own. In a leaf that enough different documents have, a place where one token stands in
 a good share of the lines is constant and the other places are fields. A line whose places are
 mostly constant is dropped as well.
 
@@ -46,9 +47,10 @@ def _masked(text: Column) -> Column:
 
 
 def _leaf(masked: Column, depth: int, least_tokens: int) -> Column:
-    """The path of a masked line in the tree; null for lines too short to be told from prose."""
+    """The path of a masked line in the tree, for a short line the whole of it; null for a blank line."""
     tokens = F.length(masked) - F.length(F.replace(masked, F.lit(" "), F.lit(""))) + 1
-    return F.when(tokens >= least_tokens, F.xxhash64(tokens, F.substring_index(masked, " ", depth)))
+    path = F.when(tokens >= least_tokens, F.xxhash64(tokens, F.substring_index(masked, " ", depth))).otherwise(F.xxhash64(masked))
+    return F.when(masked != "", path)
 
 
 def _parsed(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:

@@ -73,3 +73,10 @@ def test_notices_that_share_a_leaf(spark):
     own = [_prose(i, 12) for i in range(90)]
     notices = [f"Please note that all {_prose(7000 + k, 5)}" for k in range(6)]
     assert _stripped(spark, [f"{o}\n{notices[i % 6]}" for i, o in enumerate(own)]) == own
+
+
+def test_short_lines(spark):
+    own = [_prose(i, 12) for i in range(30)]
+    assert _stripped(spark, [f"Menu\n{o}\nRead more\nHome\tNews\tHelp\n\u7248\u6743\u6240\u6709" for o in own]) == own
+    dated = [f"{o}\n{chr(0x4e00 + i)}{chr(0x5e00 + i)}2020\u5e74" for i, o in enumerate(own)]
+    assert _stripped(spark, dated) == dated
