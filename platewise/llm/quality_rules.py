@@ -3,11 +3,12 @@
 Two histograms describe a text: how its characters fall into classes, and how its words fall
 into the common words of each language and the rest. Each is compared with the same
 histogram over all documents of a language by Jensen-Shannon distance (0 for equal shares,
-1 for disjoint ones). A text is judged by the reference it is nearest to, so its own language
-label is not needed. Short texts have no reliable histogram: below a least number of words
+1 for disjoint ones). A text is judged by the reference it is nearest to. Languages without a
+list of common words get one from their own documents, and their texts are also compared with
+that reference. Where a text's language is not known, its words do not count against it. Short texts have no reliable histogram: below a least number of words
 or characters a histogram does not count against a text.
 
-Everything is a DataFrame expression; the references are one aggregate over all documents.
+Everything is a DataFrame expression; the references are aggregates over all documents.
 """
 
 from __future__ import annotations
@@ -15,10 +16,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
+from .stored import stored
 
 #: The most common words of each language.
 COMMON_WORDS = {
@@ -64,11 +66,19 @@ def _how_many(words: str, listed: list[str]) -> Column:
     return F.size(F.filter(words, lambda w: w.isin(listed))).cast("long")
 
 
+def learned_words(docs: DataFrame, n: int = 20) -> DataFrame:
+    """(lang, listed): the ``n`` most common words of each language that ``COMMON_WORDS`` lacks."""
+    words = docs.where(~F.col("lang").isin(list(COMMON_WORDS))).select("lang", F.explode(_words(F.col("text"))).alias("word"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    return words.groupBy("lang", "word").count().withColumn("rank", rank).where(F.col("rank") <= n).groupBy("lang").agg(F.collect_list("word").alias("listed"))
+
+
 def with_statistics(docs: DataFrame, window: int = 3) -> DataFrame:
-    """doc_id, lang and the counts that the rules use, for each row of ``docs``; a null text is empty."""
+    """doc_id, lang and the counts that the rules use, for each row of ``docs`` (doc_id, text, lang, and
+    ``listed``, the learned words of its language or null); a null text is empty."""
     text = F.coalesce(F.col("text"), F.lit(""))
     split = docs.select(
-        "doc_id", "lang", F.length(text).cast("long").alias("n_chars"), _words(text).alias("words"),
+        "doc_id", "lang", "listed", F.length(text).cast("long").alias("n_chars"), _words(text).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "").alias("lines"),
         F.regexp_replace(text, "[a-z]+", "").alias("others"),
     )
@@ -89,6 +99,7 @@ def with_statistics(docs: DataFrame, window: int = 3) -> DataFrame:
         .otherwise(_covered(F.col("windows"), window)).alias("n_repeat_words"),
         *(n.cast("long").alias(f"chars_{name}") for name, n in classes.items()),
         *(_how_many("common", own).alias(f"words_{lang}") for lang, own in COMMON_WORDS.items()),
+        F.when(F.col("listed").isNotNull(), F.size(F.filter("words", lambda w: F.array_contains("listed", w)))).otherwise(0).cast("long").alias("own_words"),
     )
 
 
@@ -116,7 +127,16 @@ def language_references(statistics: DataFrame) -> dict[str, dict[str, float]]:
     return {r["lang"]: r.asDict() for r in sums.select("lang", *(c.alias(n) for n, c in shares.items())).collect() if r["n_words_rest"] is not None}
 
 
-def _distance(shares: dict[str, Column], reference: dict[str, float]) -> Column:
+def learned_references(statistics: DataFrame) -> DataFrame:
+    """(lang, reference): the histogram shares of each language that ``COMMON_WORDS`` lacks."""
+    sums = statistics.where(~F.col("lang").isin(list(COMMON_WORDS))).groupBy("lang").agg(
+        *(F.sum(c).alias(c) for c in ["word_chars", "n_words", "own_words", *CHARACTER_BINS])
+    )
+    shares = _shares(CHARACTER_BINS, "word_chars") | _shares(["own_words"], "n_words")
+    return sums.where("n_words > 0").select("lang", F.struct(*(c.alias(n) for n, c in shares.items())).alias("reference"))
+
+
+def _distance(shares: dict[str, Column], reference: dict[str, float] | Column) -> Column:
     """The Jensen-Shannon distance, in bits."""
     terms = []
     for name, p in shares.items():
@@ -132,21 +152,25 @@ def judge(docs: DataFrame, max_character_distance: float = 0.3, max_word_distanc
 
     ``base_failed``: fewer than ``least_words`` words, or more than ``max_repeated_share`` of
     them in repeated windows. ``kept``: not so, and no farther than the limits from the
-    nearest language. Null and empty texts fail; without any reference the distances are null
-    and do not count.
+    nearest language. Null and empty texts fail. A distance without a reference is null and does
+    not count; so is the word distance of a document without a language.
     """
     checkpoint_dir(docs.sparkSession)
-    statistics = with_statistics(docs).checkpoint()  # small rows, read for the references and again for the verdicts
+    docs = docs.select("doc_id", "text", "lang")
+    # Small rows, read for the references and again for the verdicts.
+    statistics = with_statistics(docs.join(stored(learned_words(docs)), "lang", "left")).checkpoint()
     references = language_references(statistics).values()
+    statistics = statistics.join(stored(learned_references(statistics)), "lang", "left")
 
-    def nearest(bins: list[str], total: str, least: int) -> Column:
+    def nearest(bins: list[str], own_bins: list[str], total: str, least: int) -> Column:
+        own = F.when(F.col("reference").isNotNull(), _distance(_shares(own_bins, total), F.col("reference")))
         found = [_distance(_shares(bins, total), r) for r in references]
-        smallest = reduce(lambda a, b: F.least(a, b), found) if found else F.lit(None).cast("double")
-        return F.when(F.col(total) >= least, smallest)
+        return F.when(F.col(total) >= least, reduce(lambda a, b: F.least(a, b), found, own))
 
     judged = statistics.select(
-        "*", nearest(CHARACTER_BINS, "word_chars", least_characters).alias("character_distance"),
-        nearest(WORD_BINS, "n_words", least_words).alias("word_distance"),
+        *(c for c in statistics.columns if c not in ("own_words", "reference")),
+        nearest(CHARACTER_BINS, CHARACTER_BINS, "word_chars", least_characters).alias("character_distance"),
+        F.when(F.col("lang").isNotNull(), nearest(WORD_BINS, ["own_words"], "n_words", least_words)).alias("word_distance"),
         ((F.col("n_words") < least_words) | (F.col("n_repeat_words") > max_repeated_share * F.col("n_words"))).alias("base_failed"),
     )
     near = (F.coalesce("character_distance", F.lit(0.0)) <= max_character_distance) & (F.coalesce("word_distance", F.lit(0.0)) <= max_word_distance)

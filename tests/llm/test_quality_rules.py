@@ -54,3 +54,16 @@ def test_odd_tables(spark):
     docs = spark.createDataFrame([(1, text, None), (1, text, None), (None, "short", None), (2, None, None)], schema)
     assert [r.kept for r in judge(docs).where("doc_id = 1").collect()] == [True, True]
     assert {r.doc_id for r in without_rejected(docs).collect()} == {1, None}
+
+
+def test_languages_without_a_word_list(spark):
+    """The Finnish-like and the English-like texts are made up for the test."""
+    rng = random.Random(7)
+    letters = "aeiklmnoprstuv"
+    word = lambda: "".join(rng.choice(letters) for _ in range(6))
+    prose = lambda common: " ".join(rng.choice(common) if k % 5 == 0 else word() for k in range(100)).capitalize() + "."
+    finnish, english = ["ja", "on", "ei", "se", "oli", "kun"], ["the", "of", "and", "to", "in"]
+    docs = [(i, prose(finnish), "fi") for i in range(30)] + [(100 + i, prose(english), "en") for i in range(30)]
+    docs += [(200, " ".join(word() for _ in range(100)), "fi"), (201, " ".join(word() for _ in range(100)), "en"), (202, prose(finnish), None)]
+    got = {r.doc_id: r.kept for r in judge(spark.createDataFrame(docs, "doc_id long, text string, lang string")).collect()}
+    assert {i for i, kept in got.items() if not kept} == {200, 201}
