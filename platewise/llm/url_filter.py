@@ -73,17 +73,18 @@ class UrlModel:
 
 
 def _vectors(featured: DataFrame, suffixes: DataFrame) -> DataFrame:
-    filled = featured.join(suffixes, "suffix", "left").fillna(0.0, ["f_suffix_count", "f_suffix_bad"])
+    filled = featured.join(suffixes, "suffix", "left").fillna({"f_suffix_count": 0.0, "f_suffix_bad": 0.5})
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(filled)
 
 
 def train(labelled: DataFrame, sample_rows: int = 20000, trees: int = 10, depth: int = 3) -> UrlModel:
     """A model from ``labelled`` (url, bad): at most ``sample_rows`` rows, those with the least url
-    hashes. Null labels are left out; without both labels there are no trees and nothing is bad."""
+    hashes; suffixes are counted over all rows. Null labels are left out; without both labels there are no trees and nothing is bad."""
     checkpoint_dir(labelled.sparkSession)
-    sample = labelled.select("url", F.col("bad").cast("double").alias("bad")).where("url is not null and bad is not null")
-    known = _features(sample.orderBy(F.xxhash64("url")).limit(sample_rows)).checkpoint()
-    suffixes = known.groupBy("suffix").agg(
+    usable = labelled.select("url", F.col("bad").cast("double").alias("bad")).where("url is not null and bad is not null")
+    known = _features(usable.orderBy(F.xxhash64("url")).limit(sample_rows)).checkpoint()
+    host, _ = host_and_path(F.col("url"))
+    suffixes = usable.withColumn("suffix", F.substring_index(host, ".", -1)).groupBy("suffix").agg(
         F.log1p(F.count("*")).alias("f_suffix_count"), ((F.sum("bad") + 1) / (F.count("*") + 2)).alias("f_suffix_bad")
     ).checkpoint()
     if known.select("bad").distinct().count() < 2:

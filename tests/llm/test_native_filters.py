@@ -28,6 +28,14 @@ def test_url_verdicts(spark):
     assert url_filter.judge(df.limit(0), RULES, model).count() == 0
 
 
+def test_suffixes_outside_the_sample(spark):
+    labelled = spark.createDataFrame([(f"https://a{i}.s{i}/", i % 2) for i in range(40)], "url string, bad int")
+    model = url_filter.train(labelled, sample_rows=1)
+    assert {r.suffix: round(r.f_suffix_bad, 3) for r in model.suffixes.collect()} == {f"s{i}": round((i % 2 + 1) / 3, 3) for i in range(40)}
+    unknown = url_filter._vectors(url_filter._features(spark.createDataFrame([("https://a.new/",)], "url string")), model.suffixes).first()
+    assert (unknown.f_suffix_count, unknown.f_suffix_bad) == (0.0, 0.5)
+
+
 def test_recurring_lines(spark):
     own = lambda i: " ".join(f"w{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + k)}" for k in range(6))
     footer = lambda i: f"Last changed on {i}/3/2020 by author {chr(97 + i)}x of the site"
