@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_folder
-from . import bpe_codec, decontamination, language_id, line_templates, quality_rules, repeated_spans, simhash_dedup, token_counts, toxicity, url_filter
+from . import bpe_codec, decontamination, language_id, line_templates, quality_rules, repeated_spans, simhash_dedup, token_counts, toxicity, url_filter, vector_codes
+from .stored import stored
 
 CONTEXT_TOKENS = 1024
 URL_RULES = [
@@ -101,3 +103,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each document without the 200-byte strings that occur anywhere else."""
     cut = repeated_spans.without_repeated_spans(_table(spark, folder, "documents"), length=200, keep_first=False)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_compression(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's code, its error and that of all embeddings with its label, and a digest of the codebooks."""
+    coding = vector_codes.compress(_table(spark, folder, "embeddings"), keep=["label"])
+    coded = coding.vectors
+    totals = stored(coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error")))
+    digits = F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0")))
+    books = hashlib.sha256(",".join(map(str, coding.codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(books).alias("codebooks_sha256")
+    )
