@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_folder
-from . import bpe_codec, decontamination, language_id, line_templates, quality_rules, repeated_spans, simhash_dedup, token_counts, toxicity, url_filter, vector_codes
+from . import bpe_codec, decontamination, language_id, line_templates, manifest, quality_rules, repeated_spans, simhash_dedup, token_counts, toxicity, url_filter, vector_codes
 from .stored import stored
 
 CONTEXT_TOKENS = 1024
@@ -115,3 +115,19 @@ def vector_compression(spark: SparkSession, folder: str) -> DataFrame:
     return coded.join(totals, F.col("label").eqNullSafe(F.col("same"))).select(
         "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.lit(books).alias("codebooks_sha256")
     )
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in the Merkle manifest, and whether a copy of the table still agrees with it.
+
+    The copy to be checked has lost the line breaks of about half of the documents.
+    """
+    docs = _table(spark, folder, "documents")
+    values = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    harmed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    copied = F.when(harmed, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", manifest.leaf([*values, F.col("text")]).alias("leaf"), manifest.leaf([*values, copied]).alias("copy"))
+    siblings = F.array_join(F.transform("proof", lambda level: F.concat(level["before"], level["after"])), "")
+    return manifest.build(leaves, "source", "doc_id", "leaf").withColumn("folded_root", manifest.fold(F.col("copy"), F.col("proof"))).select(
+        "doc_id", "leaf", "subroot", "root", manifest.digest(siblings).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
