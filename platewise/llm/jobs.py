@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_work_folder
-from . import bpe_codec, decontamination, language_id, line_templates, manifest, quality_rules, repeated_spans, simhash_dedup, token_counts, toxicity, url_filter, vector_codes
+from . import bpe_codec, decontamination, language_id, line_templates, main_text, manifest, quality_rules, repeated_spans, simhash_dedup, token_counts, toxicity, url_filter, vector_codes
 from .stored import stored
 
 CONTEXT_TOKENS = 1024
@@ -131,3 +131,8 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return manifest.build(leaves, "source", "doc_id", "leaf").withColumn("folded_root", manifest.fold(F.col("copy"), F.col("proof"))).select(
         "doc_id", "leaf", "subroot", "root", manifest.digest(siblings).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page and its length in characters."""
+    return main_text.extract(_table(spark, folder, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
