@@ -10,13 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.payloads import to_decimal, to_int
 from ..operators.versions import is_open
-from .decode import bonus_events, latest_bonus_event_per_order
 
 
 @dataclass
@@ -41,10 +40,15 @@ def deliveries_per_order(latest_deliveries: DataFrame) -> DataFrame:
     )
 
 
+def _repeats_product(items: str) -> Column:
+    """Whether an order lists a product more than once."""
+    return F.coalesce(F.size(F.array_distinct(F.transform(items, lambda i: i["id"]))) < F.size(items), F.lit(False))
+
+
 def build_fact(
     latest_orders: DataFrame,
     latest_deliveries: DataFrame,
-    bonus_outbox: DataFrame,
+    bonus: DataFrame,
     orders: DataFrame,
     deliveries: DataFrame,
     products: DataFrame,
@@ -52,7 +56,7 @@ def build_fact(
     """Fact lines with both surrogate and business keys.
 
     ``latest_orders`` and ``latest_deliveries`` are the latest decoded versions of the
-    order and delivery feeds.
+    order and delivery feeds, and ``bonus`` has the lines of each order's latest bonus event.
 
     An order needs its ``dim_orders`` row, exactly one delivery (present in
     ``dim_deliveries``) and a bonus event; orders listing a product twice or named by
@@ -60,9 +64,8 @@ def build_fact(
     product version.
     """
     latest = latest_orders.select("order_key", F.col("p.order_items").alias("items"))
-    dup_products = F.size(F.array_distinct(F.transform("items", lambda i: i["id"]))) < F.size("items")
     per_delivery = deliveries_per_order(latest_deliveries)
-    bonus = latest_bonus_event_per_order(bonus_events(bonus_outbox)).select("order_key", F.col("lines"))
+    bonus = bonus.select("order_key", "lines")
     o = orders.select(F.col("id").alias("order_id"), "order_key")
     d = deliveries.select(F.col("id").alias("delivery_id"), F.col("delivery_id").alias("delivery_key"))
 
@@ -70,7 +73,7 @@ def build_fact(
         latest.join(o, "order_key")
         .join(per_delivery, "order_key", "left")
         .join(bonus, "order_key", "left")
-        .withColumn("_dup", F.coalesce(dup_products, F.lit(False)))
+        .withColumn("_dup", _repeats_product("items"))
     )
     rejected = gathered.where(F.col("_dup") | (F.col("delivery_count") > 1)).select(
         "order_key",
@@ -112,3 +115,51 @@ FACT_COLUMNS = ["order_id", "product_id", "delivery_id", "count", "price", "tota
 
 def fact_product_sales(parts: FactParts) -> DataFrame:
     return parts.lines.select(*FACT_COLUMNS)
+
+
+def held_back_orders(
+    latest_orders: DataFrame,
+    latest_deliveries: DataFrame,
+    bonus: DataFrame,
+    users: DataFrame,
+    restaurants: DataFrame,
+    deliveries: DataFrame,
+    lines: DataFrame,
+) -> DataFrame:
+    """order_key, staged_id, reason, missing: every reason why an order has no row in the fact.
+
+    ``missing`` is the key that the order names and no dimension has, if that is the reason.
+    ``lines`` are the fact lines by ``order_key``; the other inputs are those of ``build_fact``.
+    """
+    def known(rows: DataFrame, key: str, name: str) -> DataFrame:
+        return rows.select(F.col(key).alias(name), F.lit(True).alias(f"{name}_known"))
+
+    gathered = (
+        latest_orders.select("order_key", "staged_id", F.col("p.user.id").alias("user"), F.col("p.restaurant.id").alias("restaurant"), F.col("p.order_items").alias("items"))
+        .join(deliveries_per_order(latest_deliveries), "order_key", "left")
+        .join(known(bonus, "order_key", "order_key"), "order_key", "left")
+        .join(known(users.where(is_open()), "user_id", "user"), "user", "left")
+        .join(known(restaurants.where(is_open()), "restaurant_id", "restaurant"), "restaurant", "left")
+        .join(known(deliveries, "delivery_id", "delivery_key"), "delivery_key", "left")
+        .join(lines.select("order_key", F.lit(True).alias("sold")).distinct(), "order_key", "left")
+    )
+
+    def reason(holds: Column, name: str, missing: Column | None = None) -> Column:
+        key = F.lit(None).cast("string") if missing is None else missing
+        return F.when(holds, F.struct(F.lit(name).alias("reason"), key.alias("missing")))
+
+    count = F.col("delivery_count")
+    reasons = F.filter(F.array(
+        reason(_repeats_product("items"), "repeated_product"),
+        reason(count > 1, "several_deliveries"),
+        reason(count.isNull(), "no_delivery"),
+        reason((count == 1) & F.col("delivery_key_known").isNull(), "unusable_delivery"),
+        reason(F.col("order_key_known").isNull(), "no_bonus_event"),
+        reason(F.col("user_known").isNull(), "unknown_customer", F.col("user")),
+        reason(F.col("restaurant_known").isNull(), "unknown_restaurant", F.col("restaurant")),
+    ), lambda r: r.isNotNull())
+    last = F.filter(F.array(reason(F.col("sold").isNull(), "no_sale_line")), lambda r: r.isNotNull())
+    found = gathered.withColumn("reasons", reasons)
+    return found.select("order_key", "staged_id", F.explode(F.when(F.size("reasons") > 0, F.col("reasons")).otherwise(last)).alias("r")).select(
+        "order_key", "staged_id", "r.reason", "r.missing"
+    )

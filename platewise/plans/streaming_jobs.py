@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..operators.versions import latest_per_key
 from ..schemas import BONUS_OUTBOX, SOURCE_TABLES
-from ..session import new_work_folder
+from ..session import checkpoint_dir, new_work_folder
+from ..sources.store import Store, Table
 from ..streaming import feeds as sf
 from .decode import decodable
-from .refresh import Layout, incremental_refresh, table_counts
-from .warehouse import KeyedWarehouse, Warehouse
+from .increments import MODEL, keep_latest, update_model
+from .refresh import incremental_refresh, open_warehouse, sales_with_bindings, table_counts
 
-ORDER_STATUS = T.StructType([
-    T.StructField("order_key", T.StringType()),
-    T.StructField("order_status", T.StringType()),
-    T.StructField("update_ts", T.TimestampNTZType()),
-    T.StructField("staged_id", T.LongType()),
-])
+ORDER_STATUS = {"order_status": Table("order_key string, order_status string, update_ts timestamp_ntz, staged_id bigint", ("order_key",))}
+#: The position that says which micro-batch comes next.
+NEXT_BATCH = "next_batch"
 
 UNION_SCHEMA = sf.union_schema()
 
@@ -37,43 +35,51 @@ def stage_bonus_events_stream(spark: SparkSession, source_dir: str, work: str) -
     return sf.read_batches(spark, staged, BONUS_OUTBOX).select(*BONUS_OUTBOX.fieldNames())
 
 
-def latest_order_status_stream(spark: SparkSession, source_dir: str, work: str) -> DataFrame:
-    """Upsert each order's latest status per micro-batch; older versions never win."""
-    state = f"{work}/order_status"
+def _updated_by_stream(spark: SparkSession, stream: DataFrame, work: str, tables: dict[str, Table], update: Callable[[Store, DataFrame], None]) -> Store:
+    """Tables that ``update`` brings up to date with each micro-batch's rows.
+
+    They live in a store under ``work``. Only the parts that a batch touches are written, and a
+    batch is published together with its number. So one that runs again after a restart is
+    either taken up from the state before it or, if it was published, left out.
+    """
+    staged, root = f"{work}/rows", f"{work}/tables"
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        rows = decodable(batch, "order_docs").select(
-            F.col("object_id").alias("order_key"), F.col("p.final_status").alias("order_status"),
-            "update_ts", F.col("id").alias("staged_id"),
-        )
-        prev = sf.read_batches(spark, f"{state}/batch={epoch - 1}", ORDER_STATUS) if epoch > 0 else None
-        both = rows if prev is None else prev.unionByName(rows)
-        latest = latest_per_key(both, ["order_key"], ["update_ts", "staged_id"], ["order_status"])
-        sf.write_batch(latest.select("order_key", "order_status", "update_ts", "staged_id"), state, epoch)
+        store = Store(spark, root, tables)
+        if epoch < store.cursors.get(NEXT_BATCH, 0):
+            return
+        sf.write_batch(batch, staged, epoch)
+        update(store, spark.read.schema(batch.schema).parquet(f"{staged}/batch={epoch}"))
+        store.cursors[NEXT_BATCH] = epoch + 1
+        store.publish()
 
-    sf.run_available_now(sf.feed_stream(spark, source_dir, "order_docs"), f"{work}/_chk_status", on_batch)
-    return _read_latest_result(spark, state)
+    sf.run_available_now(stream, f"{work}/_progress", on_batch)
+    return Store(spark, root, tables)
 
 
-def _report_stream(spark: SparkSession, source_dir: str, work: str, build) -> DataFrame:
-    """Stage the six feeds as one stream and rebuild ``build(warehouse)`` after each batch."""
-    staged = f"{work}/stream_rows"
-    out = f"{work}/result"
+def latest_order_status_stream(spark: SparkSession, source_dir: str, work: str, files_per_batch: int | None = None) -> DataFrame:
+    """Upsert each order's latest status per micro-batch; older versions never win."""
+    def update(store: Store, batch: DataFrame) -> None:
+        rows = decodable(batch, "order_docs").select(
+            F.col("object_id").alias("order_key"), F.col("p.final_status").alias("order_status"), "update_ts", F.col("id").alias("staged_id")
+        )
+        keep_latest(store, "order_status", ["update_ts", "staged_id"], rows)
 
-    def on_batch(batch: DataFrame, epoch: int) -> None:
-        sf.write_batch(batch, staged, epoch)
-        rows = sf.read_batches(spark, staged, UNION_SCHEMA)
-        w = KeyedWarehouse(sf.staged_union_to_feeds(spark, rows))
-        sf.write_batch(build(w), out, epoch)
+    stream = sf.feed_stream(spark, source_dir, "order_docs", files_per_batch)
+    return _updated_by_stream(spark, stream, work, ORDER_STATUS, update).read("order_status")
 
-    sf.run_available_now(sf.union_stream(spark, source_dir, REPORT_INPUTS), f"{work}/_chk_report", on_batch)
-    return out
 
+def model_stream(spark: SparkSession, source_dir: str, work: str, reports: bool = False, files_per_batch: int | None = None) -> Store:
+    """The whole model kept current as the six feeds stream in, and with ``reports`` also these.
 
-def _read_latest_result(spark: SparkSession, out: str) -> DataFrame:
-    """The output of the last micro-batch written under ``out``."""
-    last = spark.read.parquet(out).select(F.max("batch").alias("b")).first()["b"]
-    return spark.read.parquet(f"{out}/batch={last}")
+    An order waits in the store, without time limit, until its delivery and bonus event have come.
+    """
+    def update(store: Store, batch: DataFrame) -> None:
+        update_model(store, sf.staged_union_to_feeds(spark, batch), reports)
+
+    checkpoint_dir(spark)
+    stream = sf.union_stream(spark, source_dir, REPORT_INPUTS, files_per_batch)
+    return _updated_by_stream(spark, stream, work, MODEL, update)
 
 
 def stream_stage_bonus_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -90,23 +96,12 @@ def stream_latest_order_status_job(spark: SparkSession, source_dir: str) -> Data
 
 def stream_settlement_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily settlement kept current as the six feeds stream in."""
-    work = new_work_folder(spark, "stream-settlement")
-    out = _report_stream(spark, source_dir, work, lambda w: w.settlement_report())
-    return _read_latest_result(spark, out)
+    return model_stream(spark, source_dir, new_work_folder(spark, "stream-settlement"), reports=True).read("dm_settlement_report")
 
 
 def stream_fact_with_late_bonus_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines matched with their delivery and bonus event however late either comes."""
-    work = new_work_folder(spark, "stream-fact")
-
-    def fact(w: Warehouse) -> DataFrame:
-        return w.fact_parts.lines.select(
-            "order_key", F.col("product_key").alias("product_id"), F.col("delivery_key").alias("delivery_id"),
-            "count", "price", "total_sum", "bonus_payment", "bonus_grant",
-        )
-
-    out = _report_stream(spark, source_dir, work, fact)
-    return _read_latest_result(spark, out)
+    return sales_with_bindings(model_stream(spark, source_dir, new_work_folder(spark, "stream-fact"))).drop("product_active_from")
 
 
 def stream_refresh_available_now_job(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -121,4 +116,4 @@ def stream_refresh_available_now_job(spark: SparkSession, source_dir: str) -> Da
         incremental_refresh(spark, sf.staged_union_to_feeds(spark, rows), root)
 
     sf.run_available_now(sf.union_stream(spark, source_dir, tuple(SOURCE_TABLES)), f"{work}/_chk_refresh", on_batch)
-    return table_counts(spark, Layout(root))
+    return table_counts(open_warehouse(spark, root))

@@ -17,6 +17,7 @@ from ..session import checkpoint_dir
 from ..sources.tables import Feeds
 from . import dimensions as dims
 from . import marts
+from .decode import bonus_events, latest_bonus_event_per_order
 from .facts import FactParts, build_fact, fact_product_sales
 
 
@@ -68,7 +69,7 @@ class Warehouse:
     @cached_property
     def fact_parts(self) -> FactParts:
         return build_fact(
-            self.latest_orders, self.latest_deliveries, self.feeds.bonus_outbox,
+            self.latest_orders, self.latest_deliveries, latest_bonus_event_per_order(bonus_events(self.feeds.bonus_outbox)),
             self.dim_orders, self.dim_deliveries, self.dim_products,
         )
 

@@ -49,9 +49,9 @@ def _as_union(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
-def union_stream(spark: SparkSession, source_dir: str, names: Sequence[str]) -> DataFrame:
+def union_stream(spark: SparkSession, source_dir: str, names: Sequence[str], files_per_batch: int | None = None) -> DataFrame:
     """Several feeds as one stream of tagged rows, so one query sees them all in order."""
-    parts = [_as_union(feed_stream(spark, source_dir, n), n) for n in names]
+    parts = [_as_union(feed_stream(spark, source_dir, n, files_per_batch), n) for n in names]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -3,59 +3,103 @@
 from __future__ import annotations
 
 import dataclasses
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from platewise import jobs
-from platewise.plans import refresh, staging
+from platewise.plans import checks, refresh, staging
+from platewise.plans.warehouse import Warehouse
 from platewise.session import new_work_folder
 from platewise.sources.tables import read_feeds, read_table
 
 
-def _counts(df):
-    return {r.table_name: r.row_count for r in df.collect()}
+BINDING_FREE = ["order_key", "product_id", "delivery_id", "count", "price", "total_sum", "bonus_payment", "bonus_grant"]
+INSTANT = "2024-01-01 00:00:00"
 
 
-def test_load_rerun_and_restart(spark, sf001):
+def _rows(df, columns=None):
+    return sorted(map(tuple, df.select(*(columns or df.columns)).collect()), key=repr)
+
+
+def _built(feeds):
+    """{order: {product: (line, start of the bound product version)}} of a build from scratch."""
+    warehouse = Warehouse(feeds)
+    versions = warehouse.dim_products.select(F.col("id").alias("product_id"), "active_from")
+    lines = warehouse.fact_parts.lines.join(versions, "product_id").drop("product_id", "delivery_id", "order_id")
+    found = defaultdict(dict)
+    for r in lines.collect():
+        found[r.order_key][r.product_key] = ((r.delivery_key, r["count"], r.price, r.total_sum, r.bonus_payment, r.bonus_grant), r.active_from)
+    return found
+
+
+def test_second_load_changes_only_what_is_new(spark, sf001):
     sources = read_feeds(spark, sf001)
+    early = refresh.before_instant(sources, INSTANT)
     root = new_work_folder(spark, "test-warehouse")
-    first = _counts(refresh.incremental_refresh(spark, sources, root))
-    assert first["fct_product_sales"] == jobs.load_fact_product_sales(spark, sf001).count()
-    assert first["dm_settlement_report"] == jobs.settlement_report(spark, sf001).count()
-    assert first["stg_orders"] == read_table(spark, sf001, "order_docs").count()
-    again = refresh.incremental_refresh(spark, sources, root)
-    assert again.count() == 0
-    assert _counts(refresh.table_counts(spark, refresh.Layout(root))) == first
-
-    resumed_root = new_work_folder(spark, "test-warehouse")
-    try:
-        refresh.incremental_refresh(spark, sources, resumed_root, stop_before_cursor="stg_orders")
-    except refresh.LoadStopped:
-        pass
-    assert _counts(refresh.incremental_refresh(spark, sources, resumed_root)) == first
-
-
-def test_stopped_load_is_resumed_and_late_delivery_removes_order(spark, sf001):
+    refresh.incremental_refresh(spark, early, root)
+    before = refresh.open_warehouse(spark, root)
+    tables = {t: _rows(before.read(t)) for t in ("dm_users", "dm_orders", "fct_product_sales", "dm_settlement_report")}
+    with pytest.raises(refresh.LoadStopped):
+        refresh.incremental_refresh(spark, sources, root, stop_before="dm_orders")
+    stopped = refresh.open_warehouse(spark, root)
+    assert tables == {t: _rows(stopped.read(t)) for t in tables}, "a stopped load changes no table"
+    fresh = refresh.fresh_feeds(stopped)
+    assert fresh.order_docs.count() == sources.order_docs.count() - early.order_docs.count(), "only new rows are decoded"
+
+    counts = {r.table_name: r.row_count for r in refresh.incremental_refresh(spark, sources, root).collect()}
+    store = refresh.open_warehouse(spark, root)
+    assert refresh.incremental_refresh(spark, sources, root).count() == 0
+    first, second = _built(early), _built(sources)
+    staged_again = {r[0] for r in sources.order_docs.where(F.col("update_ts") >= F.lit(INSTANT).cast("timestamp_ntz")).select("object_id").collect()}
+    want = []
+    for order, lines in second.items():
+        plain = lambda found: {product: line for product, (line, _) in found.items()}
+        kept = order not in staged_again and plain(lines) == plain(first.get(order, {}))
+        want += [(order, product, *line, (first if kept else second)[order][product][1]) for product, (line, _) in lines.items()]
+    assert _rows(refresh.sales_with_bindings(store), [*BINDING_FREE, "product_active_from"]) == sorted(want, key=repr)
+
+    assert _rows(store.read("dm_settlement_report")) == _rows(jobs.settlement_report(spark, sf001))
+    ledger = jobs.courier_ledger(spark, sf001)
+    assert _rows(store.read("dm_courier_ledger"), ledger.columns) == _rows(ledger)
+    assert counts["stg_orders"] == sources.order_docs.count() and counts["fct_product_sales"] == len(want)
+    ids = {r[1]: r[0] for r in tables["dm_orders"] for r in [(r[0], r[4])]}
+    assert all(r.id == ids.get(r.order_key, r.id) for r in store.read("dm_orders").collect()), "known orders keep their id"
+    positions = {r.table_name: r.position for r in store.cursor_log().groupBy("table_name").agg(F.max("cut_param").alias("position")).collect()}
+    assert positions["dm_orders"] == counts["stg_orders"] and positions["dm_users"] == counts["stg_order_users"]
+    held = store.read("order_gaps").where("reason = 'no_delivery'").agg(F.min("staged_id")).first()[0]
+    assert store.cursors["fct_product_sales"] < held, "the fact's cursor stays before waiting orders"
+
+
+def test_stopped_staging_strict_checks_and_second_delivery(spark, sf001):
     sources = read_feeds(spark, sf001)
     root = new_work_folder(spark, "test-warehouse")
     with pytest.raises(refresh.LoadStopped):
-        refresh.incremental_refresh(spark, sources, root, stop_before_cursor="dm_orders")
-    resumed = _counts(refresh.incremental_refresh(spark, sources, root))
-    assert resumed["fct_product_sales"] == jobs.load_fact_product_sales(spark, sf001).count() > 0
-    assert resumed["dm_courier_ledger"] == jobs.courier_ledger(spark, sf001).count()
-
+        refresh.incremental_refresh(spark, sources, root, stop_before="stg_orders")
+    # Prices below zero, made up for the test.
+    broken = sources.order_docs.withColumn("object_value", F.regexp_replace("object_value", r"(['\"]price['\"]: *)", "$1-"))
+    with pytest.raises(checks.IntegrityError) as failed:
+        refresh.incremental_refresh(spark, dataclasses.replace(sources, order_docs=broken), root, strict=True)
+    assert failed.value.violations.where("table_name = 'fct_product_sales' and rule = 'price >= 0'").count() > 0
+    assert spark.read.parquet(f"{root}/violations").count() > 0
+    store = refresh.open_warehouse(spark, root)
+    assert store.rows("dm_orders") == store.rows("fct_product_sales") == 0 < store.rows("stg_orders")
+
+    refresh.incremental_refresh(spark, sources, root)
+    store = refresh.open_warehouse(spark, root)
+    sold = store.read("fct_product_sales").first()
+    assert store.rows("fct_product_sales") == jobs.load_fact_product_sales(spark, sf001).count()
     # A second delivery of an order that is already in the fact, made up for the test.
-    delivered = refresh.current_snapshot(spark, refresh.Layout(root), "dds", "fct_product_sales").select("delivery_id", "order_id").first()
-    key = refresh.current_snapshot(spark, refresh.Layout(root), "dds", "dm_deliveries").where(F.col("id") == delivered.delivery_id).first().delivery_id
-    again = sources.delivery_feed.where(F.col("object_id") == key).limit(1).select(
+    again = sources.delivery_feed.where(F.col("object_id") == sold.delivery_key).limit(1).select(
         (F.col("id") + 10**9).alias("id"), F.lit("second").alias("object_id"),
-        F.replace("object_value", F.lit(key), F.lit("second")).alias("object_value"), F.expr("update_ts + interval 900 days").alias("update_ts"),
+        F.replace("object_value", F.lit(sold.delivery_key), F.lit("second")).alias("object_value"), F.expr("update_ts + interval 900 days").alias("update_ts"),
     )
-    later = dataclasses.replace(sources, delivery_feed=sources.delivery_feed.unionByName(again))
-    refresh.incremental_refresh(spark, later, root)
-    fact = refresh.current_snapshot(spark, refresh.Layout(root), "dds", "fct_product_sales")
-    assert fact.where(F.col("order_id") == delivered.order_id).count() == 0 and fact.count() > 0
+    refresh.incremental_refresh(spark, dataclasses.replace(sources, delivery_feed=sources.delivery_feed.unionByName(again)), root)
+    later = refresh.open_warehouse(spark, root)
+    lines = store.read("fct_product_sales").where(F.col("order_key") == sold.order_key).count()
+    assert later.rows("fct_product_sales") == store.rows("fct_product_sales") - lines
+    assert later.read("order_gaps").where(F.col("order_key") == sold.order_key).first().reason == "several_deliveries"
 
 
 def test_document_cursor_takes_only_newer_versions(spark, sf001):
