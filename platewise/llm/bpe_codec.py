@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from .byte_text import byte_codes, chunks, prefix_hash, span_hash
+from .byte_text import chunks, piece_hashes
 
 #: Distinct fragments a worker keeps the ids of; at this number it starts anew.
 KEPT_FRAGMENTS = 1 << 20
@@ -111,7 +111,7 @@ class ForcedBoundaryCodec:
         for chunk in chunks(texts):
             cuts = self._cuts(chunk.data, chunk.offsets)
             starts, ends = cuts[:-1], cuts[1:]
-            keys, at, back = np.unique(span_hash(prefix_hash(byte_codes(chunk.data)), starts, ends), return_index=True, return_inverse=True)
+            keys, at, back = np.unique(piece_hashes(chunk.data, starts, ends), return_index=True, return_inverse=True)
             if len(self._index) > KEPT_FRAGMENTS:
                 self._forget()
             places = np.fromiter((self._index.get(k, -1) for k in keys.tolist()), np.int64, len(keys))

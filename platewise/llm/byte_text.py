@@ -3,7 +3,8 @@
 Python tasks that read a word or a byte window of every text work on the batch's own
 buffer: byte classes, word bounds and rolling hashes are numpy arrays over many texts at
 once, so no Python object is made per word. Hashes are 64-bit polynomials over byte
-codes; two different strings share one with a chance of about 2**-60 or less.
+codes. Arithmetic modulo 2**64 lets some regular strings of a thousand bytes and more share
+such a hash, so ``piece_hashes`` takes a digest of long pieces instead.
 """
 
 from __future__ import annotations
@@ -14,8 +15,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 CHUNK_BYTES = 1 << 19
+#: Pieces of more bytes are hashed by a digest.
+LONG_PIECE = 256
 _BASE = 0x9E3779B97F4A7C15 | 5  # odd, so that it has an inverse modulo 2**64
 _MASK = (1 << 64) - 1
 
@@ -102,6 +106,14 @@ def byte_codes(data: np.ndarray) -> np.ndarray:
     return _BYTE_CODES[data]
 
 
+def piece_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each piece of ``data``, however long and regular it is."""
+    found = span_hash(prefix_hash(byte_codes(data)), starts, ends)
+    for i in np.flatnonzero(ends - starts > LONG_PIECE):
+        found[i] = xxhash.xxh3_64_intdigest(data[starts[i] : ends[i]].tobytes())
+    return found
+
+
 @dataclass
 class Words:
     """The words of a chunk: byte bounds, and for each text the index of its first word."""
@@ -120,7 +132,7 @@ class Words:
         return np.repeat(self.first[1:], self.counts) - np.arange(len(self.starts))
 
     def hashes(self) -> np.ndarray:
-        return mix(span_hash(prefix_hash(byte_codes(self.data)), self.starts, self.ends))
+        return mix(piece_hashes(self.data, self.starts, self.ends))
 
 
 def word_table(separators: bytes) -> np.ndarray:

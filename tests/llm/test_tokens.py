@@ -20,7 +20,9 @@ PARTS = ["a", "b", " ", "  ", "\n", "\t", "'s", "'", "'re", "é", "ñ", "ß", "1
 def texts():
     rng = random.Random(2)
     made = ["".join(rng.choice(PARTS) for _ in range(rng.randrange(20))) for _ in range(3000)]
-    return [*made, "x" * 5000 + " y" * 5000, "", None, "same text", "same text"]
+    # Two long words that are each other with two letters exchanged, regular enough to share simple hashes.
+    regular = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    return [*made, regular, regular.translate({97: 98, 98: 97}), "x" * 5000 + " y" * 5000, "", None, "same text", "same text"]
 
 
 def _path(name):
