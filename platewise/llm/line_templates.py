@@ -6,12 +6,13 @@ different documents is dropped wherever it stands, however short it is.
 
 Fields without digits are found as in log parsing, by a tree of fixed depth. Its levels are the
 number of tokens and the first few tokens; a leaf is one such path, and short lines have leaves
-of their own. In a leaf that enough different documents have, a place where one token stands in
-a good share of the lines is constant and the other places are fields. A line whose places are
-mostly constant is dropped as well.
+of their own. In a leaf that enough different documents have, a token that enough of them have at
+its place is constant, and what stands elsewhere is a field. A frequent value of a field looks
+constant too, so each place in turn is taken as a field as well. The resulting patterns are
+counted like templates, so a pattern must recur as a whole, however busy its leaf is.
 
 Copies of a document share all lines and are not boilerplate, so a group of copies counts as one
-document (see ``_with_keys``).
+document (see ``_with_keys`` and ``_recurs``).
 
 All steps are DataFrame expressions. Counts are summed before they are shuffled, so a line that
 a large part of all documents has is no large group anywhere.
@@ -26,6 +27,8 @@ from ..session import checkpoint_dir
 from .stored import stored
 
 FIELD = "<*>"
+#: Pieces by which a line is compared with those of other documents.
+PIECES = 3
 #: White space within a line, but for single blanks.
 WIDE_SPACE = r"[\s\p{Z}&&[^\n ]][\s\p{Z}&&[^\n]]*| [\s\p{Z}&&[^\n]]+"
 #: Scripts without blanks between words: there a field ends where the letters begin.
@@ -53,68 +56,91 @@ def _leaf(masked: Column, depth: int, least_tokens: int) -> Column:
     return F.when(masked != "", path)
 
 
+def _pieces(masked: Column) -> Column:
+    """Hashes of up to ``PIECES`` phrases of a line, the least ones; of the two halves if it is one phrase.
+
+    A copy with some words changed keeps most of them.
+    """
+    phrases = F.filter(F.transform(F.split(masked, PHRASE_ENDS), lambda p: F.btrim(p)), lambda p: p != "")
+    tokens = F.split(masked, " ")
+    middle = F.ceil(F.size(tokens) / 2).cast("int")
+    halves = F.array(F.array_join(F.slice(tokens, F.lit(1), middle), " "), F.array_join(F.slice(tokens, middle + 1, middle), " "))
+    found = F.when(F.size(phrases) > 1, phrases).otherwise(F.filter(halves, lambda p: p != ""))
+    return F.slice(F.array_sort(F.array_distinct(F.transform(found, lambda p: F.xxhash64(p)))), 1, PIECES)
+
+
 def _parsed(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:
-    """(row, id, digest, lines): for each text the leaf, template, length and phrases of its lines, as hashes."""
-    phrases = lambda m: F.transform(F.filter(F.split(m, PHRASE_ENDS), lambda p: F.btrim(p) != ""), lambda p: F.xxhash64(F.btrim(p)))
+    """(row, id, digest, lines): for each text the leaf, template, length and pieces of its lines, as hashes."""
     return docs.where("text is not null").select(
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"),
         F.transform(_masked(F.col("text")), lambda m: F.struct(
-            _leaf(m, depth, least_tokens).alias("leaf"), F.xxhash64(m).alias("template"), F.length(m).alias("size"), phrases(m).alias("phrases")
+            _leaf(m, depth, least_tokens).alias("leaf"), F.xxhash64(m).alias("template"), F.length(m).alias("size"), _pieces(m).alias("pieces")
         )).alias("lines"))
 
 
 def _with_keys(parsed: DataFrame, least_documents: int, own_share: float) -> DataFrame:
-    """(row, key): equal keys for copies of a document, also for most changed ones.
+    """(row, key, sure): equal keys for copies of a document, also for most changed ones.
 
-    A line of which no phrase recurs is a document's own. Where such lines make up
-    ``own_share`` of a text, one of their phrases is its key, which no recurring line can be.
-    Other texts are copies, whose changed lines still have phrases in common, or boilerplate
-    alone. Their key is a phrase about as frequent as the rarer ones of their recurring phrases:
-    what ten groups of copies share is more frequent than that.
+    A line of which no piece recurs is a document's own, and one of its pieces is the key. A text
+    without such a line is a copy, or boilerplate alone. Its key is the least of its recurring
+    pieces, which few changed copies lack. Where own lines are less than ``own_share`` of a text,
+    it may be a page with much boilerplate or a copy with a changed line: its key is not ``sure``.
     """
-    each = parsed.select("row", F.explode(F.array_distinct(F.flatten("lines.phrases"))).alias("phrase"))
-    recurring = stored(each.groupBy("phrase").agg(F.count("*").alias("documents")).where(F.col("documents") >= least_documents))
-    found = each.join(recurring, "phrase").groupBy("row").agg(F.sort_array(F.collect_list(F.struct("documents", "phrase"))).alias("found"))
-    usual = F.get("found", F.floor(F.size("found") / 4).cast("int"))["documents"]
-    near = F.filter("found", lambda x: (2 * x["documents"] >= F.col("usual")) & (x["documents"] <= 4 * F.col("usual")))
-    shared = found.withColumn("usual", usual).select("row", F.array_min(F.transform(near, lambda x: x["phrase"])).alias("shared"))
-
-    lines = parsed.select("row", F.posexplode("lines").alias("place", "line")).select(
-        "row", "place", "line.size", F.explode("line.phrases").alias("phrase")
-    ).join(recurring, "phrase", "left").groupBy("row", "place").agg(
-        F.first("size").alias("size"), F.min("phrase").alias("least"), F.count("documents").alias("known")
+    each = parsed.select("row", F.posexplode("lines").alias("place", "line")).select("row", "place", "line.size", F.explode("line.pieces").alias("piece"))
+    recurring = stored(each.groupBy("piece").agg(F.count("*").alias("times")).where(F.col("times") >= least_documents).select("piece", F.lit(1).alias("known")))
+    lines = each.join(recurring, "piece", "left").groupBy("row", "place").agg(
+        F.first("size").alias("size"), F.min("piece").alias("least"), F.max("known").alias("known"), F.min(F.when(F.col("known") == 1, F.col("piece"))).alias("shared")
     )
-    own = F.col("known") == 0
+    own = F.col("known").isNull()
     texts = lines.groupBy("row").agg(
-        F.sum("size").alias("size"), F.sum(F.when(own, F.col("size")).otherwise(0)).alias("own"), F.min(F.when(own, F.col("least"))).alias("least")
+        F.sum("size").alias("size"), F.sum(F.when(own, F.col("size"))).alias("own"), F.min(F.when(own, F.col("least"))).alias("least"), F.min("shared").alias("shared")
     )
-    speaks = (F.col("own") > 0) & (F.col("own") >= own_share * F.col("size"))
-    return texts.join(shared, "row", "left").select("row", F.when(speaks, F.col("least")).otherwise(F.col("shared")).alias("key"))
+    sure = F.coalesce(F.col("own") >= own_share * F.col("size"), F.lit(False))
+    return texts.select("row", F.coalesce("least", "shared").alias("key"), sure.alias("sure"))
+
+
+def _recurs(seen: DataFrame, names: list[str], least_documents: int, own_share: float) -> DataFrame:
+    """The ``names`` that enough different documents have, by the ``seen`` rows (..., key, sure, times).
+
+    Sure keys count as they are. Of the documents without one, the different keys must also be a
+    fair share: pages of a site have one each, changed copies of a document have few.
+    """
+    keys = seen.groupBy(*names, "key", "sure").agg(F.sum("times").alias("times"))
+    unsure = F.when(~F.col("sure"), 1)
+    counts = keys.groupBy(*names).agg(F.count_if("sure").alias("clear"), F.count(unsure).alias("others"), F.sum(unsure * F.col("times")).alias("unclear"))
+    fair = F.when(F.col("others") >= own_share * F.col("unclear"), F.col("others")).otherwise(0)
+    return counts.where(F.col("clear") + fair >= least_documents).select(*names)
 
 
 def recurring_lines(docs: DataFrame, parsed: DataFrame, depth: int, least_tokens: int, least_documents: int = 10,
-                    constant_share: float = 0.2, least_constant: float = 0.7, own_share: float = 0.2) -> DataFrame:
+                    least_constant: float = 0.7, own_share: float = 0.2) -> DataFrame:
     """(template, leaf): hashes of the masked lines that recur or are instances of a recurring template."""
-    keyed = parsed.select("row", F.array_distinct(F.transform("lines", lambda x: F.struct(x["leaf"].alias("leaf"), x["template"].alias("template")))).alias("lines"))
-    seen = keyed.join(_with_keys(parsed, least_documents, own_share), "row").select("key", F.inline("lines")).where("leaf is not null").distinct()
-    seen = stored(seen)
-    counts = stored(seen.groupBy("leaf", "template").agg(F.count("*").alias("different")))
-    often = counts.where(F.col("different") >= least_documents).select("template", "leaf")
-    recurring = stored(seen.select("leaf", "key").distinct().groupBy("leaf").count().where(F.col("count") >= least_documents).select("leaf"))
-
+    lines = parsed.select("row", F.explode(F.array_distinct(F.transform("lines", lambda x: F.struct(x["leaf"].alias("leaf"), x["template"].alias("template"))))).alias("x"))
+    lines = lines.select("row", "x.*").where("leaf is not null")
+    # A template in enough documents lies in a leaf that has as many.
+    leaves = stored(lines.groupBy("leaf").agg(F.count("*").alias("times")).where(F.col("times") >= least_documents).select("leaf"))
+    keyed = lines.join(leaves, "leaf").join(_with_keys(parsed, least_documents, own_share), "row")
+    seen = stored(keyed.groupBy("leaf", "template", "key", "sure").agg(F.count("*").alias("times")))
+    often = stored(_recurs(seen, ["template", "leaf"], least_documents, own_share))
+
+    # What recurs as it stands needs no pattern, and a leaf of short lines has no fields.
+    rest = seen.join(often, ["template", "leaf"], "left_anti").where("leaf <> template")
+    busy = stored(_recurs(rest, ["leaf"], least_documents, own_share))
+    rest = stored(rest.join(busy, "leaf"))
     each = docs.where("text is not null").select(F.explode(_masked(F.col("text"))).alias("masked"))
-    each = each.withColumn("leaf", _leaf(F.col("masked"), depth, least_tokens)).join(recurring, "leaf").distinct()
-    patterns = stored(each.withColumn("template", F.xxhash64("masked")).join(counts, ["leaf", "template"]))
-    tokens = patterns.select("leaf", "template", "different", F.posexplode(F.split("masked", " ")).alias("place", "token"))
-    constant = tokens.groupBy("leaf", "place", "token").agg(F.sum("different").alias("with_token"))
-    total = patterns.groupBy("leaf").agg(F.sum("different").alias("in_leaf"))
-    constant = constant.join(total, "leaf").where(
-        (F.col("with_token") >= least_documents) & (F.col("with_token") >= constant_share * F.col("in_leaf"))
-    ).select("leaf", "place", "token", F.lit(1).alias("constant"))
-    alike = tokens.join(constant, ["leaf", "place", "token"], "left").groupBy("template", "leaf").agg(
-        F.count("constant").alias("constants"), F.count("*").alias("tokens")
-    ).where(F.col("constants") >= least_constant * F.col("tokens")).select("template", "leaf")
-    return often.unionAll(alike).distinct()
+    each = each.withColumn("leaf", _leaf(F.col("masked"), depth, least_tokens)).join(busy, "leaf").distinct()
+    texts = stored(each.withColumn("template", F.xxhash64("masked")).join(rest.select("leaf", "template").distinct(), ["leaf", "template"]))
+    tokens = texts.select("leaf", "template", F.posexplode(F.split("masked", " ")).alias("place", "token"))
+    constant = _recurs(tokens.join(rest, ["leaf", "template"]), ["leaf", "place", "token"], least_documents, own_share)
+    masked = tokens.join(constant.withColumn("constant", F.col("token")), ["leaf", "place", "token"], "left").groupBy("leaf", "template").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("place", "constant"))), lambda x: F.coalesce(x["constant"], F.lit(FIELD))).alias("tokens")
+    )
+    others = F.transform("tokens", lambda _, i: F.transform("tokens", lambda t, k: F.when((k == i) & (i >= depth), F.lit(FIELD)).otherwise(t)))
+    patterns = masked.select("leaf", "template", F.explode(F.array_distinct(F.concat(F.array("tokens"), others))).alias("tokens"))
+    fields = F.size(F.filter("tokens", lambda t: t == FIELD))
+    patterns = stored(patterns.where(fields <= (1 - least_constant) * F.size("tokens")).select("leaf", "template", F.xxhash64("tokens").alias("pattern")))
+    alike = _recurs(patterns.join(rest, ["leaf", "template"]), ["leaf", "pattern"], least_documents, own_share)
+    return often.unionByName(patterns.join(alike, ["leaf", "pattern"]).select("template", "leaf")).distinct()
 
 
 def without_recurring_lines(docs: DataFrame, depth: int = 4, least_tokens: int = 3, **limits: float) -> DataFrame:
@@ -126,20 +152,15 @@ def without_recurring_lines(docs: DataFrame, depth: int = 4, least_tokens: int =
     checkpoint_dir(docs.sparkSession)
     parsed = stored(_parsed(docs, depth, least_tokens))
     dropped = stored(recurring_lines(docs, parsed, depth, least_tokens, **limits))
-    digest = F.xxhash64("text")
-    found = parsed.select(F.col("id").alias("_id"), F.col("digest").alias("_digest"), F.posexplode("lines").alias("place", "line")).select(
-        "_id", "_digest", "place", "line.template", "line.leaf"
-    ).where("leaf is not null").join(dropped, ["template", "leaf"])
-    places = found.groupBy("_id", "_digest").agg(F.sort_array(F.collect_set("place")).alias("_places"))
-    lines = F.split("text", "\n")
+    found = parsed.select("id", "digest", F.posexplode("lines").alias("place", "line")).select("id", "digest", "place", "line.template", "line.leaf")
+    places = found.where("leaf is not null").join(dropped, ["template", "leaf"]).groupBy("id", "digest").agg(F.sort_array(F.collect_set("place")).alias("places"))
+    # The input's columns stay inside a struct, so that their names cannot clash with those used here.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col("doc_id").alias("own"), F.xxhash64("text").alias("text_digest"))
+    joined = rows.join(places, F.col("own").eqNullSafe(F.col("id")) & (F.col("text_digest") == F.col("digest")), "left")
     # The lines between two dropped ones are a slice; before the first and after the last as well.
-    bounds = F.concat(F.array(F.lit(-1)), F.col("_places"))
-    ends = F.concat(F.col("_places"), F.array(F.size("_lines")))
-    kept = F.flatten(F.zip_with(bounds, ends, lambda start, end: F.slice("_lines", start + 2, end - start - 1)))
-    columns = [c for c in docs.columns if c not in ("text", "dropped_lines")]
-    joined = docs.join(places, F.col("doc_id").eqNullSafe(F.col("_id")) & (digest == F.col("_digest")), "left")
-    stripped = joined.withColumn("_lines", F.when(F.col("_places").isNotNull(), lines)).withColumn(
-        "text", F.when(F.col("_places").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    )
-    order = [c for c in docs.columns if c in columns or c == "text"]
-    return stripped.select(*order, F.coalesce(F.size("_places"), F.lit(0)).alias("dropped_lines"))
+    lines = F.split("doc.text", "\n")
+    bounds, ends = F.concat(F.array(F.lit(-1)), "places"), F.concat("places", F.array(F.size(lines)))
+    kept = F.flatten(F.zip_with(bounds, ends, lambda start, end: F.slice(lines, start + 2, end - start - 1)))
+    text = F.when(F.col("places").isNull(), F.col("doc.text")).otherwise(F.array_join(kept, "\n")).alias("text")
+    columns = [text if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns if c != "dropped_lines"]
+    return joined.select(*columns, F.coalesce(F.size("places"), F.lit(0)).alias("dropped_lines"))

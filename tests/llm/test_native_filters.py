@@ -88,3 +88,32 @@ def test_short_lines(spark):
     assert _stripped(spark, [f"Menu\n{o}\nRead more\nHome\tNews\tHelp\n\u7248\u6743\u6240\u6709" for o in own]) == own
     dated = [f"{o}\n{chr(0x4e00 + i)}{chr(0x5e00 + i)}2020\u5e74" for i, o in enumerate(own)]
     assert _stripped(spark, dated) == dated
+
+
+def test_pages_with_little_text_of_their_own(spark):
+    """Pages of one site and changed copies of one text, made up for the test."""
+    notices = [_prose(8000 + k) for k in range(10)]
+    own = [_prose(i, 6) for i in range(200)]
+    words = " ".join(_prose(6000 + k, 9) + "." for k in range(12)).split(" ")
+    text = lambda: "\n".join(" ".join(words[i : i + 27]) for i in range(0, len(words), 27))
+    changed = []
+    for i in range(150):
+        words[i % 100], before = f"other{i}", words[i % 100]
+        changed.append(text())
+        words[i % 100] = before
+    assert _stripped(spark, ["\n".join([*notices[:5], o, *notices[5:]]) for o in own] + changed) == own + changed
+
+
+def test_fields_without_digits_in_a_busy_leaf(spark):
+    """Two templates whose lines are few beside other ones with the same beginning."""
+    own = [_prose(i, 12) for i in range(200)]
+    name = lambda i: _prose(3000 + i, 1)
+    lines = [f"Written for you by {name(i % 7)} in {name(20 + i)} on our pages" for i in range(20)]
+    lines += [f"Written for you by {_prose(4000 + i, 6)}" for i in range(180)]
+    assert _stripped(spark, [f"{o}\n{line}" for o, line in zip(own, lines)]) == own[:20] + [f"{o}\n{line}" for o, line in zip(own[20:], lines[20:])]
+
+
+def test_clashing_names(spark):
+    docs = spark.createDataFrame([(i, f"{_prose(i)}\nfooter of the site", i, "x", "y") for i in range(12)], "doc_id long, text string, id long, places string, `a.b` string")
+    got = without_recurring_lines(docs).orderBy("doc_id").collect()
+    assert [tuple(r) for r in got] == [(i, _prose(i), i, "x", "y", 1) for i in range(12)]
