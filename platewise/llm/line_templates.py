@@ -20,6 +20,8 @@ a large part of all documents has is no large group anywhere.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,6 @@ WIDE_SPACE = r"[\s\p{Z}&&[^\n ]][\s\p{Z}&&[^\n]]*| [\s\p{Z}&&[^\n]]+"
 #: Scripts without blanks between words: there a field ends where the letters begin.
 UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
 WITH_DIGIT = rf"(?<![^ {UNSPACED}])[^ 0-9{UNSPACED}]*+[0-9][^ {UNSPACED}]*+"
-PHRASE_ENDS = "[.,;:!?\u3001\u3002\uff0c\uff01\uff1f]+"
 
 
 def _masked_line(line: Column) -> Column:
@@ -49,24 +50,30 @@ def _masked(text: Column) -> Column:
     return F.transform(lines, _masked_line)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _leaf(masked: Column, depth: int, least_tokens: int) -> Column:
     """The path of a masked line in the tree, for a short line the whole of it; null for a blank line."""
-    tokens = F.length(masked) - F.length(F.replace(masked, F.lit(" "), F.lit(""))) + 1
-    path = F.when(tokens >= least_tokens, F.xxhash64(tokens, F.substring_index(masked, " ", depth))).otherwise(F.xxhash64(masked))
+    blanks = F.length(masked) - F.length(F.replace(masked, F.lit(" "), F.lit("")))
+    path = _once(blanks + 1, lambda tokens: F.when(tokens >= least_tokens, F.xxhash64(tokens, F.substring_index(masked, " ", depth))).otherwise(F.xxhash64(masked)))
     return F.when(masked != "", path)
 
 
 def _pieces(masked: Column) -> Column:
-    """Hashes of up to ``PIECES`` phrases of a line, the least ones; of the two halves if it is one phrase.
+    """Hashes of up to ``PIECES`` sentences of a line, the least ones; of the two halves if it is one sentence.
 
     A copy with some words changed keeps most of them.
     """
-    phrases = F.filter(F.transform(F.split(masked, PHRASE_ENDS), lambda p: F.btrim(p)), lambda p: p != "")
-    tokens = F.split(masked, " ")
-    middle = F.ceil(F.size(tokens) / 2).cast("int")
-    halves = F.array(F.array_join(F.slice(tokens, F.lit(1), middle), " "), F.array_join(F.slice(tokens, middle + 1, middle), " "))
-    found = F.when(F.size(phrases) > 1, phrases).otherwise(F.filter(halves, lambda p: p != ""))
-    return F.slice(F.array_sort(F.array_distinct(F.transform(found, lambda p: F.xxhash64(p)))), 1, PIECES)
+    def halves(tokens: Column) -> Column:
+        middle = F.ceil(F.size(tokens) / 2).cast("int")
+        return F.array(F.array_join(F.slice(tokens, F.lit(1), middle), " "), F.array_join(F.slice(tokens, middle + 1, middle), " "))
+
+    whole = lambda found: F.when(F.size(found) > 1, found).otherwise(_once(F.split(masked, " "), halves))
+    found = _once(F.filter(F.split(masked, r"\."), lambda p: p != ""), whole)
+    return F.slice(F.array_sort(F.array_distinct(F.transform(F.filter(found, lambda p: p != ""), lambda p: F.xxhash64(p)))), 1, PIECES)
 
 
 def _parsed(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:
