@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from .operators.merge import insert_only, upsert
 from .operators.versions import changed_key_history as _changed_key_history
-from .plans import checks, diagnostics, staging
+from .plans import audits, checks, diagnostics, staging
+from .plans.decode import bonus_events, latest_bonus_event_per_order
 from .plans.dimensions import courier_first_names, delivery_values, latest_delivery_rows
+from .plans.facts import held_back_orders
 from .plans.marts import monthly_rating, order_payouts, order_totals as _order_totals
 from .plans.warehouse import KeyedWarehouse, Warehouse
 from .operators.ids import assign_ids
@@ -323,3 +325,30 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged references to things that do not exist."""
     f = read_feeds(spark, source_dir)
     return checks.staged_orphans(f.order_docs, f.delivery_feed, f.bonus_outbox, f.courier_feed, f.user_docs, f.restaurant_docs)
+
+
+# Audits.
+
+def menu_price_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order items charged at another price than the restaurant's menu showed at that time."""
+    return audits.menu_price_audit(read_table(spark, source_dir, "order_docs"), read_table(spark, source_dir, "restaurant_docs"))
+
+
+def settlement_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that a later correction moved to another settlement day or out of settlement."""
+    w = _reports(spark, source_dir)
+    return audits.settlement_corrections(w.feeds.order_docs, w.latest_orders, w.fact_parts.lines)
+
+
+def rejected_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders held out of the sales fact, with every reason that holds for them."""
+    w = _reports(spark, source_dir)
+    bonus = latest_bonus_event_per_order(bonus_events(w.feeds.bonus_outbox))
+    found = held_back_orders(w.latest_orders, w.latest_deliveries, bonus, w.dim_users, w.dim_restaurants, w.dim_deliveries, w.fact_parts.lines)
+    return found.select("order_key", "reason")
+
+
+def bonus_account_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every loyalty account's customer, rank, and bonus points earned and spent."""
+    w = _reports(spark, source_dir)
+    return audits.bonus_account_statement(w.feeds.bonus_users, w.feeds.bonus_ranks, w.feeds.bonus_outbox, w.dim_users)

@@ -93,3 +93,20 @@ def greatest_before(df: DataFrame, order_col: str, value_col: str, out_col: str,
     prefix = block_max.select("_blk", F.max("_bmax").over(earlier).alias("_prefix"))
     joined = with_local.join(prefix, "_blk", "left")
     return joined.withColumn(out_col, F.greatest(F.col("_local"), F.col("_prefix"))).drop("_blk", "_local", "_prefix")
+
+
+def version_at(rows: DataFrame, versions: DataFrame, key: str, instant: str, start: str = "active_from") -> DataFrame:
+    """``rows`` with ``start``, that of the latest version of their ``key`` at or before their ``instant``.
+
+    Null if there is none. Versions and instants are numbered in one order, and the version before
+    an instant is the greatest number of a version below it. So neither a key with very many rows
+    nor one with very many versions has to fit into one task.
+    """
+    marks = versions.select(F.col(key).alias("_key"), F.col(start).alias("_at"), F.lit(0).alias("_asked")).union(
+        rows.select(key, instant, F.lit(1))
+    ).dropna().distinct()
+    ordered = assign_ids(marks, ["_key", "_at", "_asked"], id_col="_place")
+    placed = greatest_before(ordered.withColumn("_version", F.when(F.col("_asked") == 0, F.col("_place"))), "_place", "_version", "_last")
+    known = ordered.where("_asked = 0").select(F.col("_place").alias("_last"), F.col("_key").alias("_same"), F.col("_at").alias(start))
+    found = placed.where("_asked = 1").join(known, "_last").where("_key = _same").select(F.col("_key").alias(key), F.col("_at").alias(instant), start)
+    return rows.join(found, [key, instant], "left")

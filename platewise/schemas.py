@@ -65,6 +65,8 @@ BONUS_TRANSACTION = _struct(
     ("user_id", S), ("order_id", S), ("order_date", S), ("product_payments", T.ArrayType(BONUS_LINE)),
 )
 
+USER_RANK = _struct(("user_id", S), ("rank_id", S))
+
 PAYLOAD_SCHEMAS = {
     "user_docs": USER_PAYLOAD,
     "restaurant_docs": RESTAURANT_PAYLOAD,
