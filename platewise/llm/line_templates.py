@@ -139,13 +139,16 @@ def recurring_lines(docs: DataFrame, parsed: DataFrame, depth: int, least_tokens
     texts = stored(each.withColumn("template", F.xxhash64("masked")).join(rest.select("leaf", "template").distinct(), ["leaf", "template"]))
     tokens = texts.select("leaf", "template", F.posexplode(F.split("masked", " ")).alias("place", "token"))
     constant = _recurs(tokens.join(rest, ["leaf", "template"]), ["leaf", "place", "token"], least_documents, own_share)
-    masked = tokens.join(constant.withColumn("constant", F.col("token")), ["leaf", "place", "token"], "left").groupBy("leaf", "template").agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("place", "constant"))), lambda x: F.coalesce(x["constant"], F.lit(FIELD))).alias("tokens")
+    # A pattern is named by its marks, joined by exclusive or: so one more field is one step, not another list of tokens.
+    mark, field = F.xxhash64("place", F.coalesce("constant", F.lit(FIELD))), F.xxhash64("place", F.lit(FIELD))
+    swap = F.when(F.col("constant").isNotNull() & (F.col("place") >= depth), mark.bitwiseXOR(field))
+    named = tokens.join(constant.withColumn("constant", F.col("token")), ["leaf", "place", "token"], "left").groupBy("leaf", "template").agg(
+        F.bit_xor(mark).alias("name"), F.collect_list(swap).alias("swaps"), F.count_if(F.col("constant").isNull()).alias("fields"), F.count("*").alias("size")
     )
-    others = F.transform("tokens", lambda _, i: F.transform("tokens", lambda t, k: F.when((k == i) & (i >= depth), F.lit(FIELD)).otherwise(t)))
-    patterns = masked.select("leaf", "template", F.explode(F.array_distinct(F.concat(F.array("tokens"), others))).alias("tokens"))
-    fields = F.size(F.filter("tokens", lambda t: t == FIELD))
-    patterns = stored(patterns.where(fields <= (1 - least_constant) * F.size("tokens")).select("leaf", "template", F.xxhash64("tokens").alias("pattern")))
+    room = F.floor((1 - least_constant) * F.col("size")) - F.col("fields")
+    others = F.when(room > 0, F.transform("swaps", lambda swap: F.col("name").bitwiseXOR(swap))).otherwise(F.array())
+    patterns = named.where(room >= 0).select("leaf", "template", F.explode(F.concat(F.array("name"), others)).alias("pattern"))
+    patterns = stored(patterns)
     alike = _recurs(patterns.join(rest, ["leaf", "template"]), ["leaf", "pattern"], least_documents, own_share)
     return often.unionByName(patterns.join(alike, ["leaf", "pattern"]).select("template", "leaf")).distinct()
 
