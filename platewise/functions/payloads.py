@@ -114,16 +114,22 @@ def parse_json(json_text: Column, schema: T.StructType, single_quotes: bool = Fa
     return F.from_json(json_text, with_schema_and_corrupt(schema), opts)
 
 
+#: An object's end before something that cannot follow it inside a document, or another last character.
+#: Texts within strings can look so too.
+MORE_TEXT = r"\}\s*[^\s,\]}]|[^\s}]\s*\z"
+
+
 def parses(json_text: Column, parsed: Column, single_quotes: bool = False) -> Column:
     """Whether the text is valid, also where a field has another type than the schema's.
 
-    Such a field is null in ``parsed``. Only texts that do not fit the schema are read again, without one.
+    Such a field is null in ``parsed``. The parser stops after the first whole object. So texts that
+    do not fit the schema, or may have more after that object, are read again, without a schema.
     """
     flag = str(single_quotes).lower()
     options = {"allowSingleQuotes": flag, "allowBackslashEscapingAnyCharacter": flag}
     # Inside a list the parser also meets what follows the first value.
     free = F.from_json(F.concat(F.lit("["), json_text, F.lit("]")), "variant", options)
-    return parsed.isNotNull() & (parsed[CORRUPT].isNull() | free.isNotNull())
+    return parsed.isNotNull() & ((parsed[CORRUPT].isNull() & ~json_text.rlike(MORE_TEXT)) | free.isNotNull())
 
 
 # A bare word of either vocabulary, or a \x escape, anywhere in the text. Payloads

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import ast
 import json
 import math
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ def test_decode_both_forms_and_rejects(spark):
         (4, "d", "{'_id': 'd', 'name': 'it\\'s', 'login': nan}"),
         (5, "e", "{'_id': 'e', 'name': null}"),  # mixes the two vocabularies
         (6, "f", '{"_id": "f", "name": "x", "login": NaN}'),
+        (7, "g", '{"_id": "g", "name": "x"} junk'),
+        (8, "h", '{"_id": "h", "name": "} x"} \n'),
+        (9, "i", "{'_id': 'i', 'login': None} {'_id': 'j'}"),
     ]
     df = spark.createDataFrame(rows, "id long, object_id string, object_value string")
     out = {r.id: r for r in decode_columns(df, "object_value", schemas.USER_PAYLOAD).collect()}
@@ -34,6 +39,7 @@ def test_decode_both_forms_and_rejects(spark):
     assert out[4].p.name == "it's" and out[4].p.login is None
     assert out[5].p_form == "undecodable"
     assert out[6].p_form == "json" and out[6].p.login is None
+    assert out[7].p_form == out[9].p_form == "undecodable" and out[7].p is None and out[8].p.name == "} x"
     assert json.loads(out[1].p_json) == {"_id": "a", "name": "O'Neil", "login": None}
 
 
@@ -68,7 +74,7 @@ def test_decode_matches_python_literal_parser(spark, sf01):
         except ValueError:
             pass
         try:
-            return eval(text, {"__builtins__": {}}, {"nan": float("nan")})
+            return ast.literal_eval(re.sub(r"(?<=: )nan(?=[,}])", "None", text))
         except Exception:
             return None
 
