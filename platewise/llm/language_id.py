@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from .byte_text import chunks, word_table
-from .stored import least_hashed
+from .stored import least_hashed_of_each
 
 TEXT_BYTES = word_table(bytes(b for b in range(128) if not chr(b).isalpha()))
 SIZE, LENGTHS, ROWS = 1 << 12, (1, 2, 3), 256
@@ -76,15 +76,15 @@ class LanguageModel:
 
 
 def train(labelled: DataFrame, sample_rows: int = 3000, centroids: int = 3, accepted: float = 0.99, seed: int = 0) -> LanguageModel:
-    """A model from ``labelled`` (doc_id, text, lang): at most ``sample_rows`` documents, those whose ids
-    have the least hashes. Rows without a language or text are left out."""
+    """A model from ``labelled`` (doc_id, text, lang): at most ``sample_rows`` documents in equal
+    shares for each language, those whose ids have the least hashes. Rows without a language or text are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, counts in _frequencies(batch.column("text")):
                 yield pa.RecordBatch.from_arrays([batch.column("lang").slice(row, len(counts)), pa.array([c.tobytes() for c in counts], pa.binary())], ["lang", "counts"])
 
-    sample = least_hashed(labelled.select("doc_id", "lang", "text").where("lang is not null and text is not null"), "doc_id", sample_rows)
+    sample = least_hashed_of_each(labelled.select("doc_id", "lang", "text").where("lang is not null and text is not null"), "doc_id", "lang", sample_rows)
     table = sample.select("lang", "text").mapInArrow(run, "lang string, counts binary").toArrow()
     langs = np.array(table.column("lang").to_pylist(), object)
     counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), np.float32).reshape(-1, SIZE)

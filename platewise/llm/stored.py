@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import new_work_folder
@@ -29,3 +29,18 @@ def least_hashed(rows: DataFrame, key: str, n: int) -> DataFrame:
     hashed = rows.withColumn("order", F.xxhash64(key))
     last = hashed.select("order").orderBy("order").limit(n).agg(F.max("order")).first()[0]
     return hashed.where(F.col("order") <= F.lit(last)).orderBy("order").limit(n)
+
+
+def least_hashed_of_each(rows: DataFrame, key: str, group: str, n: int) -> DataFrame:
+    """About ``n`` of the rows in all, in equal shares for each ``group`` (null apart), chosen like ``least_hashed``.
+
+    Meant for groups that are few, such as languages. Every group gets at least one row.
+    """
+    hashed = rows.withColumn("order", F.xxhash64(key))
+    share = max(1, n // max(1, rows.select(group).distinct().count()))
+    # Each task passes on only as many rows of a group as can be chosen.
+    place = F.row_number().over(Window.partitionBy(group).orderBy("order"))
+    chosen = hashed.select(group, "order").withColumn("place", place).where(F.col("place") <= share)
+    last = stored(chosen.groupBy(F.col(group).alias("of")).agg(F.max("order").alias("last")))
+    found = hashed.join(last, F.col(group).eqNullSafe(F.col("of"))).where(F.col("order") <= F.col("last"))
+    return found.drop("of", "last").orderBy("order", group).limit(share * max(1, last.count()))
