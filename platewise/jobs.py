@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from .operators.merge import insert_only, upsert
 from .operators.versions import changed_key_history as _changed_key_history
-from .plans import audits, checks, diagnostics, staging
+from .plans import audits, checks, diagnostics, insights, staging
 from .plans.decode import bonus_events, latest_bonus_event_per_order
 from .plans.dimensions import courier_first_names, delivery_values, latest_delivery_rows
 from .plans.facts import held_back_orders
@@ -352,3 +352,27 @@ def bonus_account_statement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every loyalty account's customer, rank, and bonus points earned and spent."""
     w = _reports(spark, source_dir)
     return audits.bonus_account_statement(w.feeds.bonus_users, w.feeds.bonus_ranks, w.feeds.bonus_outbox, w.dim_users)
+
+
+def reconcile_order_money(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Amounts that the order, delivery and bonus systems hold differently for one order."""
+    w = _reports(spark, source_dir)
+    return audits.reconcile_order_money(w.latest_orders, w.feeds.delivery_feed, w.feeds.bonus_outbox)
+
+
+# Customers.
+
+def restaurant_service_times(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long each restaurant's customers wait for their orders, per month."""
+    return insights.restaurant_service_times(read_table(spark, source_dir, "order_docs"))
+
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many of the customers won in each month order again in the months after."""
+    return insights.customer_retention(read_table(spark, source_dir, "order_docs"))
+
+
+def products_ordered_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which products are ordered together, and how often."""
+    w = _reports(spark, source_dir)
+    return insights.products_ordered_together(w.fact_parts.lines, w.latest_orders)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions.payloads import decode_strict_json, to_decimal, to_int
 from ..operators.versions import is_open, latest_per_key, one_row_per_version, version_at
-from .decode import BONUS_TRANSACTION, decodable, menu_items
+from .decode import BONUS_TRANSACTION, bonus_events, decodable, latest_bonus_event_per_order, latest_versions, menu_items
 from .dimensions import latest_order_rows
 from .marts import FEE_RATE
 
@@ -82,3 +82,41 @@ def bonus_account_statement(bonus_users: DataFrame, bonus_ranks: DataFrame, bonu
     return accounts.join(named, "customer_id", "left").join(ranks, "account_id", "left").join(sums, "account_id", "left").select(
         "account_id", "customer_id", "customer_name", "rank_name", F.coalesce("orders_count", F.lit(0)).cast("bigint").alias("orders_count"),
         amount("paid").alias("bonus_paid_sum"), amount("granted").alias("bonus_granted_sum"))
+
+
+def _sum_of(items: Column, amount) -> Column:
+    """The exact sum of ``amount`` over a list; null if the list is empty or an amount is null."""
+    total = F.aggregate(items, F.lit(0).cast("decimal(38,12)"), lambda t, i: (t + amount(i)).cast("decimal(38,12)"))
+    return F.when(F.size(items) > 0, total)
+
+
+def reconcile_order_money(latest_orders: DataFrame, delivery_feed: DataFrame, bonus_outbox: DataFrame) -> DataFrame:
+    """Amounts that the order, delivery and bonus systems hold differently for one order.
+
+    One row per order, ``check`` and record of the other system. Amounts are compared as rounded to
+    cents. A check is left out where one of its numbers is missing.
+    """
+    number = lambda c: to_decimal(c, schemas.WIDE)
+    orders = latest_orders.select(
+        "order_key", *[number(F.col(f"p.{c}")).alias(c) for c in ("cost", "payment", "bonus_payment", "bonus_grant")],
+        _sum_of(F.col("p.order_items"), lambda i: number(i["price"]) * number(i["quantity"])).alias("items"),
+    )
+
+    def pair(check: str, order_amount: Column, source_amount: Column) -> Column:
+        return F.struct(F.lit(check).alias("check"), order_amount.cast("decimal(38,12)").alias("a"), source_amount.cast("decimal(38,12)").alias("b"))
+
+    own = orders.select("order_key", F.col("order_key").alias("source_id"), F.inline(F.array(
+        pair("items", F.col("cost"), F.col("items")), pair("payment", F.col("cost") - F.col("bonus_payment"), F.col("payment")))))
+    delivered = latest_versions(delivery_feed, "delivery_feed").select(
+        F.col("p.order_id").alias("order_key"), F.col("object_id").alias("source_id"), number(F.col("p.sum")).alias("sum"))
+    deliveries = orders.join(delivered, "order_key").select("order_key", "source_id", F.inline(F.array(pair("delivery", F.col("cost"), F.col("sum")))))
+    points = ("bonus_payment", "bonus_grant")
+    events = latest_bonus_event_per_order(bonus_events(bonus_outbox)).select(
+        "order_key", F.col("id").cast("string").alias("source_id"),
+        *[_sum_of(F.col("lines"), lambda line, c=c: number(line[c])).alias(f"{c}_total") for c in points])
+    bonus = orders.join(events, "order_key").select(
+        "order_key", "source_id", F.inline(F.array(*[pair(c, F.col(c), F.col(f"{c}_total")) for c in points])))
+    rounded = own.unionByName(deliveries).unionByName(bonus).select(
+        "order_key", "check", "source_id", F.col("a").try_cast(schemas.MONEY).alias("order_amount"), F.col("b").try_cast(schemas.MONEY).alias("source_amount"))
+    return rounded.where("order_amount != source_amount").withColumn(
+        "difference", (F.col("source_amount") - F.col("order_amount")).cast(schemas.MONEY))

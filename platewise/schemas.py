@@ -52,6 +52,10 @@ ORDER_PAYLOAD = _struct(
     ("final_status", S), ("order_items", T.ArrayType(ORDER_ITEM)), ("cost", S), ("payment", S),
     ("bonus_payment", S), ("bonus_grant", S), ("update_ts", S),
 )
+ORDER_STATUSES = _struct(
+    ("restaurant", _struct(("id", S))), ("date", S), ("final_status", S),
+    ("statuses", T.ArrayType(_struct(("status", S), ("dttm", S)))),
+)
 COURIER_PAYLOAD = _struct(("_id", S), ("name", S))
 DELIVERY_PAYLOAD = _struct(
     ("delivery_id", S), ("order_id", S), ("order_ts", S), ("courier_id", S), ("address", S),
