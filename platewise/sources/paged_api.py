@@ -1,86 +1,85 @@
-"""Paged HTTP-style feeds, fetched by executors in bounded waves.
-
-The delivery API serves a list in pages (``offset``, ``limit``) and gives no total, so
-the end is the first empty page. Pages are fetched by executor tasks, ``pages_in_flight``
-at a time (one task per page, which bounds the requests in flight); each wave is
-checkpointed so a re-evaluation never fetches again, and only per-page record counts
-come back to the driver to find the first empty page. A fetch that raises (a bad status,
-a body that is not a list) fails its task, and the load fails instead of staging it.
+"""Lists that an API serves in pages, read as a Spark data source.
+
+The API takes an offset, a page size and a time to start from, and gives no total: the end is the
+first empty page. Each of ``readers`` partitions walks its own stride of pages (the first, the
+``readers``-th after it, and so on) until it meets an empty one. So pages are fetched side by side
+with at most ``readers`` requests in flight, and nobody has to know the length. A fetch that raises,
+or returns something other than a list, fails its task, and so the load.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
-from ..operators.ids import assign_ids
 from ..session import checkpoint_dir
 
-Fetch = Callable[[int, int], list]
-
-RECORD_SCHEMA = "page_offset long, pos int, object_id string, object_value string"
-
 
 class BadResponse(RuntimeError):
     """The API answered with something other than a list of records."""
 
 
-def _fetch_pages(fetch: Fetch, page_size: int, key_field: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for offset in pdf["page_offset"].tolist():
-                records = fetch(int(offset), page_size)
+@dataclass(frozen=True)
+class PagedApi:
+    """A list served in pages, in a stable order that new records only extend.
+
+    ``fetch(offset, limit, from_s)`` returns the records at that offset of the list of all records
+    from ``from_s`` (epoch seconds) on. APIs without times ignore it. ``time_field`` names the
+    record's time, if it has one.
+    """
+
+    fetch: Callable[[int, int, int], list]
+    key_field: str
+    time_field: str | None = None
+    page_size: int = 50
+    readers: int = 8
+
+
+def _page_source(api: PagedApi, offset: int, from_s: int) -> type[DataSource]:
+    # Spark sends these classes to its workers by value, the fetch function with them.
+    text = lambda record, field: None if field is None or record.get(field) is None else str(record[field])
+
+    class PageReader(DataSourceReader):
+        def partitions(self) -> list[InputPartition]:
+            return [InputPartition(n) for n in range(api.readers)]
+
+        def read(self, partition: InputPartition) -> Iterator[tuple]:
+            start = offset + partition.value * api.page_size
+            while True:
+                records = api.fetch(start, api.page_size, from_s)
                 if not isinstance(records, list):
-                    raise BadResponse(f"page at offset {offset}: expected a list, got {type(records).__name__}")
+                    raise BadResponse(f"page at offset {start}: expected a list, got {type(records).__name__}")
                 if not records:
-                    continue
-                yield pd.DataFrame({
-                    "page_offset": [int(offset)] * len(records),
-                    "pos": list(range(len(records))),
-                    "object_id": [str(r.get(key_field)) if r.get(key_field) is not None else None for r in records],
-                    "object_value": [json.dumps(r, ensure_ascii=False) for r in records],
-                })
-    return run
-
-
-def paged_extract(
-    spark: SparkSession,
-    fetch: Fetch,
-    key_field: str,
-    start_offset: int = 0,
-    page_size: int = 50,
-    pages_in_flight: int = 8,
-    staged_max: int = 0,
-) -> tuple[DataFrame, int]:
-    """Every record from ``start_offset`` to the first empty page, and the records taken.
-
-    Returns ``(batch, taken)``: the batch has ``id`` (numbered from ``staged_max + 1`` in
-    list order), ``object_id`` (the record's ``key_field``) and ``object_value`` (the
-    record as JSON); ``taken`` is the number of records, to add to an offset cursor.
+                    return
+                for place, record in enumerate(records, start + 1):
+                    yield place, text(record, api.key_field), json.dumps(record, ensure_ascii=False), text(record, api.time_field)
+                start += api.readers * api.page_size
+
+    class PageSource(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return "paged_api"
+
+        def schema(self) -> str:
+            return "place long, object_id string, object_value string, time string"
+
+        def reader(self, schema) -> DataSourceReader:
+            return PageReader()
+
+    return PageSource
+
+
+def read_pages(spark: SparkSession, api: PagedApi, offset: int = 0, from_s: int = 0) -> DataFrame:
+    """place, object_id, object_value (JSON) and update_ts of every record after ``offset``.
+
+    ``place`` counts the list from 1. The result is checkpointed, so nothing is fetched twice.
     """
     checkpoint_dir(spark)
-    waves: list[DataFrame] = []
-    first_page = 0
-    end_offset = None
-    while end_offset is None:
-        offsets = [start_offset + (first_page + i) * page_size for i in range(pages_in_flight)]
-        pages = spark.createDataFrame([(o,) for o in offsets], "page_offset long").repartition(len(offsets))
-        wave = pages.mapInPandas(_fetch_pages(fetch, page_size, key_field), RECORD_SCHEMA).checkpoint(eager=True)
-        counts = {r["page_offset"]: r["n"] for r in wave.groupBy("page_offset").agg(F.count(F.lit(1)).alias("n")).collect()}
-        for o in offsets:
-            if counts.get(o, 0) == 0:
-                end_offset = o
-                break
-        waves.append(wave)
-        first_page += pages_in_flight
-    rows = waves[0]
-    for w in waves[1:]:
-        rows = rows.unionByName(w)
-    rows = rows.where(F.col("page_offset") < F.lit(end_offset))
-    batch = assign_ids(rows, ["page_offset", "pos"], start=staged_max)
-    taken = batch.count()
-    return batch.select("id", "object_id", "object_value"), taken
+    spark.dataSource.register(_page_source(api, offset, from_s))
+    fetched = spark.read.format("paged_api").load()
+    return fetched.select("place", "object_id", "object_value", F.trim("time").try_cast("timestamp_ntz").alias("update_ts")).checkpoint(eager=True)

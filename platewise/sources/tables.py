@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import SOURCE_TABLES
+from .paged_api import PagedApi
 
 
 def table_path(folder: str, name: str) -> str:
@@ -20,7 +21,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 @dataclass
 class Feeds:
-    """The eight raw feeds of one load, as DataFrames."""
+    """The eight raw feeds of one load. Couriers and deliveries may come from an API instead of a table."""
 
     bonus_users: DataFrame
     bonus_ranks: DataFrame
@@ -28,10 +29,10 @@ class Feeds:
     user_docs: DataFrame
     restaurant_docs: DataFrame
     order_docs: DataFrame
-    courier_feed: DataFrame
-    delivery_feed: DataFrame
+    courier_feed: DataFrame | PagedApi
+    delivery_feed: DataFrame | PagedApi
 
-    def get(self, name: str) -> DataFrame:
+    def get(self, name: str) -> DataFrame | PagedApi:
         return getattr(self, name)
 
 

@@ -1,42 +1,62 @@
-"""Paged extraction against a fake API; the records are made up for the test."""
+"""Paged reading against fake APIs; the records are made up for the test."""
 
 from __future__ import annotations
 
 import json
+from datetime import UTC, datetime, timedelta
 
 import pytest
 
-from platewise.sources.paged_api import paged_extract
+from platewise.plans.refresh import open_warehouse, stage_feeds
+from platewise.schemas import SOURCE_TABLES
+from platewise.session import new_work_folder
+from platewise.sources.paged_api import PagedApi, read_pages
+from platewise.sources.tables import Feeds
 
 
-def fake_api(total: int, fail_at: int | None = None):
+def fake_api(total: int, fail_at: int | None = None, **settings):
     records = [{"_id": f"c{i:03d}", "name": f"Courier {i}"} for i in range(total)]
 
-    def fetch(offset: int, limit: int):
+    def fetch(offset: int, limit: int, from_s: int):
         if fail_at is not None and offset >= fail_at:
             return {"error": "server error"}
         return records[offset:offset + limit]
 
-    return fetch
+    return PagedApi(fetch, "_id", **settings)
+
+
+def fake_deliveries(total: int):
+    start = datetime(2024, 1, 1)
+    records = [{"delivery_id": f"d{i}", "delivery_ts": str(start + timedelta(seconds=0.4 * i))} for i in range(total)]
+    seconds = lambda r: datetime.fromisoformat(r["delivery_ts"]).replace(tzinfo=UTC).timestamp()
+    return PagedApi(lambda offset, limit, from_s: [r for r in records if seconds(r) >= from_s][offset:offset + limit], "delivery_id", "delivery_ts", 7, 3)
 
 
 @pytest.mark.parametrize("total", [0, 50, 51, 130])
 def test_pages_until_first_empty_page(spark, total):
-    batch, taken = paged_extract(spark, fake_api(total), "_id", page_size=50, pages_in_flight=2)
-    rows = batch.orderBy("id").collect()
-    assert taken == total
-    assert [r.id for r in rows] == list(range(1, total + 1))
+    rows = read_pages(spark, fake_api(total, readers=2)).orderBy("place").collect()
+    assert [r.place for r in rows] == list(range(1, total + 1))
     assert [r.object_id for r in rows] == [f"c{i:03d}" for i in range(total)]
     if rows:
         assert json.loads(rows[0].object_value)["name"] == "Courier 0"
 
 
-def test_resumes_from_offset_and_numbers_after_staged(spark):
-    batch, taken = paged_extract(spark, fake_api(120), "_id", start_offset=100, page_size=50, staged_max=7)
-    rows = batch.orderBy("id").collect()
-    assert taken == 20 and rows[0].id == 8 and rows[0].object_id == "c100"
+def test_resumes_from_offset(spark):
+    rows = read_pages(spark, fake_api(120), offset=100).orderBy("place").collect()
+    assert len(rows) == 20 and rows[0].place == 101 and rows[0].object_id == "c100"
 
 
 def test_error_response_fails_the_load(spark):
-    with pytest.raises(Exception):
-        paged_extract(spark, fake_api(200, fail_at=100), "_id", page_size=50, pages_in_flight=4)
+    with pytest.raises(Exception, match="expected a list"):
+        read_pages(spark, fake_api(200, fail_at=100, readers=4))
+
+
+def test_load_stages_from_apis(spark):
+    tables = {name: spark.createDataFrame([], schema) for name, schema in SOURCE_TABLES.items()}
+    store = open_warehouse(spark, new_work_folder(spark, "paged"))
+    for couriers, deliveries in ((60, 31), (60, 31), (75, 50)):
+        stage_feeds(store, Feeds(**tables | {"courier_feed": fake_api(couriers), "delivery_feed": fake_deliveries(deliveries)}))
+        for table, first, total in (("stg_couriers", "c000", couriers), ("stg_deliveries", "d0", deliveries)):
+            rows = store.read(table).orderBy("id").collect()
+            assert [r.id for r in rows] == list(range(1, total + 1)) and rows[0].object_id == first
+            assert len({r.object_id for r in rows}) == total
