@@ -1,10 +1,10 @@
 """Exact removal of long byte strings that occur more than once in a corpus.
 
 A suffix array puts equal beginnings side by side: the longest previous factor of a position is
-its longest match with the previous and next smaller positions in suffix order. Only matches
-of at least ``length`` bytes matter here, so suffix order is needed no deeper than that:
-suffixes are ordered by a fingerprint of their first ``length`` bytes and then by position, and
-a suffix has an earlier match exactly if its neighbour before it has the same fingerprint.
+the longer of its matches with the previous and the next smaller position in suffix order. Only
+factors of at least ``length`` bytes matter here, so suffixes are ordered by their first ``length``
+bytes and then by position. Then the smaller position that a long factor comes from stands directly
+before its suffix, and the next smaller one can only match less.
 
 One array over a large corpus fits no machine, and few suffixes have a match. So suffixes
 first meet in buckets. The bucket of a suffix is its anchor, the least hash of the short
@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .byte_text import Chunk, byte_codes, chunks, mix, prefix_hash, sliding, span_hash
+from .byte_text import CHUNK_BYTES, Chunk, byte_codes, chunks, mix, prefix_hash, sliding, span_hash
 from .stored import stored
 
 GRAM = 40
@@ -62,6 +62,39 @@ def _stretches(chunk: Chunk, length: int) -> tuple[np.ndarray, ...]:
     return own, starts - base, counts, anchors[starts], span_hash(sums, starts, last + length), first - base, times
 
 
+def _pieces(chunk: Chunk, length: int, piece: int) -> Iterator[tuple[int, Chunk]]:
+    """The chunk itself or, for one very long text, overlapping pieces of it with their first byte."""
+    size = len(chunk.data)
+    if len(chunk) > 1 or size <= 2 * piece:
+        yield 0, chunk
+        return
+    for first in range(0, size - length + 1, piece):
+        data = chunk.data[first : first + piece + length - 1]
+        yield first, Chunk(chunk.first, data, np.array([0, len(data)]))
+
+
+def _suffix_order(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes at ``starts`` by their first ``length`` bytes, equal ones as given, and for each
+    whether its longest previous factor has that length.
+
+    Eight bytes are compared at a time, and only among suffixes that were equal so far.
+    """
+    order, group = np.arange(len(starts)), np.zeros(len(starts), np.int64)
+    words = np.lib.stride_tricks.sliding_window_view(np.concatenate([data, np.zeros(8, np.uint8)]), 8)
+    tied = order.copy()
+    for depth in range(0, length, 8):
+        keys = words[starts[order[tied]] + depth].view(">u8").ravel().astype(np.uint64) >> np.uint64(8 * max(0, depth + 8 - length))
+        again = np.lexsort((keys, group[tied]))
+        order[tied], keys = order[tied[again]], keys[again]
+        border = np.ones(len(tied) + 1, bool)
+        border[1:-1] = (group[tied[1:]] != group[tied[:-1]]) | (keys[1:] != keys[:-1])
+        group[tied] = tied[np.flatnonzero(border[:-1])][np.cumsum(border[:-1]) - 1]
+        tied = tied[~(border[:-1] & border[1:])]
+    factor = np.zeros(len(starts), bool)
+    factor[tied] = group[tied] != tied
+    return order, factor
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("digest"), F.coalesce("text", F.lit("")).alias("text"))
 
@@ -85,11 +118,12 @@ def repeated_spans(docs: DataFrame, length: int = 200, keep_first: bool = True)
         names = ["start", "suffixes", "anchor", "content", "place", "times"]
         for batch in batches:
             for chunk in chunks(batch.column("text")):
-                text, *columns = _stretches(chunk, length)
-                rows = pa.array(text + chunk.first)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id").take(rows), batch.column("digest").take(rows), *(pa.array(c.view(np.int64)) for c in columns)], ["id", "digest", *names]
-                )
+                for first, piece in _pieces(chunk, length, CHUNK_BYTES):
+                    text, start, suffixes, anchor, content, place, times = _stretches(piece, length)
+                    rows, columns = pa.array(text + piece.first), (start + first, suffixes, anchor, content, place + first, times)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column("id").take(rows), batch.column("digest").take(rows), *(pa.array(c.view(np.int64)) for c in columns)], ["id", "digest", *names]
+                    )
 
     stretches = keyed.mapInArrow(read, f"id {kind}, digest long, start long, suffixes long, anchor long, content long, place long, times long")
     anchors = stretches.groupBy("anchor").agg(
@@ -157,13 +191,11 @@ def _matches(rows: pa.Table, length: int, keep_first: bool) -> Iterator[pa.Recor
         row = np.repeat(np.arange(len(picked)), counts)
         within = np.arange(len(row)) - heads[row]
         at = within + heads[row] + row * (length - 1)
-        prints = span_hash(prefix_hash(byte_codes(data)), at, at + length)
-        suffixes = np.argsort(prints, kind="stable")
-        alike = prints[suffixes[1:]] == prints[suffixes[:-1]]
+        suffixes, factor = _suffix_order(data, at, length)
         matched = np.zeros(len(row) + 1, bool)
-        matched[suffixes[1:][alike]] = True
+        matched[suffixes[factor]] = True
         if not keep_first:
-            matched[suffixes[:-1][alike]] = True
+            matched[suffixes[:-1][factor[1:]]] = True
         edge = np.ones(len(row), bool)
         edge[1:] = row[1:] != row[:-1]
         before = np.concatenate([[False], matched[:-2]]) & ~edge

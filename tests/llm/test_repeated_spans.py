@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from platewise.llm import repeated_spans
@@ -43,6 +44,29 @@ def test_matches_direct_search(spark, monkeypatch, keep_first):
     assert {i: (want[i][:3], got[i][:3]) for i in want if want[i] != got[i]} == {}
 
 
+def test_suffix_order():
+    rng = np.random.default_rng(2)
+    data = rng.integers(97, 99, 3000).astype(np.uint8)
+    data[2000:2400] = data[100:500]
+    starts = np.sort(rng.choice(2900, 2000, replace=False))
+    heads = [data[s : s + 30].tobytes() for s in starts]
+    order, factor = repeated_spans._suffix_order(data, starts, 30)
+    assert order.tolist() == sorted(range(len(starts)), key=lambda i: (heads[i], i))
+    assert {int(i) for i in order[factor]} == {i for i, h in enumerate(heads) if heads.index(h) < i} != set()
+
+
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_long_texts_are_read_in_pieces(spark, monkeypatch, keep_first):
+    monkeypatch.setattr(repeated_spans, "CHUNK_BYTES", 1000)
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choice("abcd ") for _ in range(n))
+    shared = text(2500)
+    docs = [(0, text(900) + shared + text(3000) + shared[:150]), (1, text(37) + shared + text(1200)), (2, shared), (3, text(4000)), (4, "ab" * 2500)]
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeated_spans(
+        spark.createDataFrame(docs, "doc_id long, text string"), 100, keep_first).collect()}
+    assert got == _direct([(i, t.encode()) for i, t in docs], 100, keep_first)
+
+
 def test_repeated_rows_and_null_ids(spark):
     rows = [(1, "x" + "0123456789" * 30), (1, "x" + "0123456789" * 30), (None, "short"), (None, "q" * 99)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
