@@ -43,6 +43,15 @@ def test_decode_both_forms_and_rejects(spark):
     assert json.loads(out[1].p_json) == {"_id": "a", "name": "O'Neil", "login": None}
 
 
+def test_filters_do_not_repeat_the_parsing(spark):
+    rows = spark.createDataFrame([(1, "a", "{'_id': 'a'}", "bonus_transaction", "{}")], "id long, object_id string, object_value string, event_type string, event_value string")
+    payloads = decode_columns(rows, "object_value", schemas.ORDER_PAYLOAD).where("p is not null and p.final_status is not null").select("id", "p")
+    events = decode_strict_json(rows, "event_value", schemas.BONUS_TRANSACTION).where("p_ok and p.order_id is not null").select("id", "p")
+    for found in (payloads, events):
+        # One parse by the schema, and one without it for texts that do not fit.
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json(") <= 2
+
+
 def test_fields_of_unexpected_types_are_null_in_valid_payloads(spark):
     valid = [
         '{"_id": "a", "user": "u1", "order_items": {}, "cost": 3}',
