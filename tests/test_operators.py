@@ -16,6 +16,7 @@ from platewise.functions.payloads import decode_columns, decode_strict_json
 from platewise.operators.ids import assign_ids
 from platewise.operators.merge import insert_only, upsert
 from platewise.operators.versions import greatest_before, latest_per_key, type2_intervals
+from platewise.plans.diagnostics import quarantine_undecodable_payloads
 from platewise.plans.marts import monthly_rating
 
 
@@ -52,6 +53,16 @@ def test_filters_do_not_repeat_the_parsing(spark):
         assert found._jdf.queryExecution().optimizedPlan().toString().count("from_json(") <= 2
 
 
+def test_quarantine_does_not_work_out_the_form(spark):
+    # The second text is cut off on purpose.
+    docs = spark.createDataFrame([(1, "a", "{'_id': 'a'}"), (2, "b", "{'_id': 'b")], "id long, object_id string, object_value string")
+    outbox = spark.createDataFrame([(3, "bonus_transaction", "{"), (4, "user_rank", "{}")], "id long, event_type string, event_value string")
+    found = quarantine_undecodable_payloads({"user_docs": docs}, outbox)
+    assert {tuple(r) for r in found.collect()} == {("user_docs", 2, "b"), ("bonus_outbox", 3, "bonus_transaction")}
+    # The only search for all parts of a text is that of texts with bare words.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") <= 1
+
+
 def test_fields_of_unexpected_types_are_null_in_valid_payloads(spark):
     valid = [
         '{"_id": "a", "user": "u1", "order_items": {}, "cost": 3}',
