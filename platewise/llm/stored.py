@@ -20,21 +20,12 @@ def stored(found: DataFrame) -> DataFrame:
     return found.sparkSession.read.schema(found.schema).parquet(folder)
 
 
-def least_hashed(rows: DataFrame, key: str, n: int) -> DataFrame:
-    """At most ``n`` of the rows, those whose ``key`` has the least hashes, in this order (column ``order``).
-
-    All rows are compared by their hashes alone, so that long columns are read but never
-    shuffled, except those of the chosen rows.
-    """
-    hashed = rows.withColumn("order", F.xxhash64(key))
-    last = hashed.select("order").orderBy("order").limit(n).agg(F.max("order")).first()[0]
-    return hashed.where(F.col("order") <= F.lit(last)).orderBy("order").limit(n)
-
-
 def least_hashed_of_each(rows: DataFrame, key: str, group: str, n: int) -> DataFrame:
-    """About ``n`` of the rows in all, in equal shares for each ``group`` (null apart), chosen like ``least_hashed``.
+    """About ``n`` of the rows in all, in equal shares for each ``group`` (null apart): those whose ``key`` has the least hashes.
 
-    Meant for groups that are few, such as languages. Every group gets at least one row.
+    Meant for groups that are few, such as languages. Every group gets at least one row. All rows
+    are compared by their hashes alone, so that long columns are read but never shuffled, except
+    those of the chosen rows.
     """
     hashed = rows.withColumn("order", F.xxhash64(key))
     share = max(1, n // max(1, rows.select(group).distinct().count()))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from platewise.llm import jobs, language_id, toxicity
@@ -37,6 +39,22 @@ def test_odd_rows(spark):
     assert toxicity.score(docs.limit(0), toxicity.train(docs, docs)).count() == 0
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    # Texts made up for the test: 2000 toxic words, each in two of 4000 toxic texts.
+    words = ["zl" + "".join(chr(97 + i // 26**k % 26) for k in range(3)) + "orp" for i in range(2000)]
+    texts = [(i, f"plain words {words[i % 2000]}", "en", 1) for i in range(4000)] + [(4000 + i, "plain words again", "en", 0) for i in range(4000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string, toxic int")
+    _, features, _ = next(toxicity._features(pa.array([" ".join(words)])))
+    learned = toxicity.train(docs, docs).embeddings[features[:, 0], 0] > 0.05
+    assert learned.mean() > 0.99  # a few may share their embedding with a clean word
+
+
+def test_toxicity_threshold_counts_every_text():
+    texts, toxic = np.zeros(1000), np.zeros(1000)
+    texts[[100, 400, 700]], toxic[[400, 700]] = [5000, 10, 10], [9, 10]
+    assert toxicity._best_threshold(texts, toxic) == (400 + 101) / 2000
+
+
 def test_rare_languages_are_learned(spark):
     rows = [(i, f"common words again {i}", "en") for i in range(900)] + [(1000 + i, "žluťoučký kůň", "cs") for i in range(3)]
     model = language_id.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), sample_rows=40)
