@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.versions import latest_per_key
 from ..schemas import BONUS_OUTBOX, SOURCE_TABLES
 from ..session import checkpoint_dir, new_work_folder
 from ..sources.store import Store, Table
@@ -59,11 +60,14 @@ def _updated_by_stream(spark: SparkSession, stream: DataFrame, work: str, tables
 
 def latest_order_status_stream(spark: SparkSession, source_dir: str, work: str, files_per_batch: int | None = None) -> DataFrame:
     """Upsert each order's latest status per micro-batch; older versions never win."""
+    checkpoint_dir(spark)
+
     def update(store: Store, batch: DataFrame) -> None:
         rows = decodable(batch, "order_docs").select(
             F.col("object_id").alias("order_key"), F.col("p.final_status").alias("order_status"), "update_ts", F.col("id").alias("staged_id")
         )
-        keep_latest(store, "order_status", ["update_ts", "staged_id"], rows)
+        order = ["update_ts", "staged_id"]
+        keep_latest(store, "order_status", order, latest_per_key(rows, ["order_key"], order, ["order_status"]).checkpoint())
 
     stream = sf.feed_stream(spark, source_dir, "order_docs", files_per_batch)
     return _updated_by_stream(spark, stream, work, ORDER_STATUS, update).read("order_status")

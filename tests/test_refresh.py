@@ -9,9 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewise import jobs
-from platewise.plans import checks, refresh, staging
+from platewise.plans import checks, diagnostics, refresh, staging
+from platewise.plans.decode import parsed_once
+from platewise.plans.increments import keep_latest
 from platewise.plans.warehouse import Warehouse
+from platewise.schemas import ENVELOPE_TABLES
 from platewise.session import new_work_folder
+from platewise.sources.store import Store, Table
 from platewise.sources.tables import read_feeds, read_table
 
 
@@ -121,3 +125,27 @@ def test_courier_offset_cursor(spark, sf001):
     assert batch.count() == n - 3
     assert sorted(r.id for r in batch.collect()) == list(range(11, 11 + n - 3))
     assert staging.cursor_after(spec, batch, 3).first()["cut_param"] == n
+
+
+def test_a_load_parses_payloads_once(spark, sf001):
+    sources = read_feeds(spark, sf001)
+    # A cut payload, made up for the test.
+    cut = F.when(F.col("id") == 3, F.lit('{"_id": "x"')).otherwise(F.col("object_value"))
+    sources = dataclasses.replace(sources, order_docs=sources.order_docs.withColumn("object_value", cut))
+    parsed = parsed_once(sources, new_work_folder(spark, "test-payloads"))
+    unread = [diagnostics.quarantine_undecodable_payloads({t: f.get(t) for t in ENVELOPE_TABLES}, f.bonus_outbox) for f in (sources, parsed)]
+    plans = [found._jdf.queryExecution().optimizedPlan().toString() for found in unread]
+    assert "from_json" in plans[0] and "from_json" not in plans[1]
+    rows = _rows(unread[1])
+    assert rows == _rows(unread[0]) and ("order_docs", 3) in {r[:2] for r in rows}
+
+
+def test_older_versions_write_nothing(spark):
+    store = Store(spark, new_work_folder(spark, "test-store"), {"latest": Table("name string, at int, value string", ("name",))}, parts=2)
+    keep = lambda *rows: keep_latest(store, "latest", ["at"], spark.createDataFrame(rows, "name string, at int, value string"))
+    keep(("a", 5, "first"), ("b", 5, "first"))
+    folders = list(store.tables["latest"])
+    keep(("a", 4, "late"))
+    assert store.tables["latest"] == folders
+    keep(("a", 6, "new"), ("b", 3, "late"), ("c", 1, "new"))
+    assert _rows(store.read("latest")) == [("a", 6, "new"), ("b", 5, "first"), ("c", 1, "new")]
