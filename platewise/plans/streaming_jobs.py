@@ -12,7 +12,7 @@ from ..schemas import BONUS_OUTBOX, SOURCE_TABLES
 from ..session import checkpoint_dir, new_work_folder
 from ..sources.store import Store, Table
 from ..streaming import feeds as sf
-from .decode import decodable
+from .decode import decodable, parsed_once
 from .increments import MODEL, keep_latest, update_model
 from .refresh import incremental_refresh, open_warehouse, sales_with_bindings, table_counts
 
@@ -79,7 +79,7 @@ def model_stream(spark: SparkSession, source_dir: str, work: str, reports: bool
     An order waits in the store, without time limit, until its delivery and bonus event have come.
     """
     def update(store: Store, batch: DataFrame) -> None:
-        update_model(store, sf.staged_union_to_feeds(spark, batch), reports)
+        update_model(store, parsed_once(sf.staged_union_to_feeds(spark, batch), new_work_folder(spark, "payloads")), reports)
 
     checkpoint_dir(spark)
     stream = sf.union_stream(spark, source_dir, REPORT_INPUTS, files_per_batch)

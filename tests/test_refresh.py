@@ -136,6 +136,7 @@ def test_a_load_parses_payloads_once(spark, sf001):
     unread = [diagnostics.quarantine_undecodable_payloads({t: f.get(t) for t in ENVELOPE_TABLES}, f.bonus_outbox) for f in (sources, parsed)]
     plans = [found._jdf.queryExecution().optimizedPlan().toString() for found in unread]
     assert "from_json" in plans[0] and "from_json" not in plans[1]
+    assert "name" not in parsed.order_docs.select("p.order_items").schema.simpleString(), "only the fields that a load needs are kept"
     rows = _rows(unread[1])
     assert rows == _rows(unread[0]) and ("order_docs", 3) in {r[:2] for r in rows}
 
